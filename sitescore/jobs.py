@@ -17,7 +17,7 @@ from sitescore.functions.geo import float_cut, grid_cell, point_text_latitude, p
 from sitescore.functions.numbers import text_to_double, text_to_int, text_to_timestamp
 from sitescore.functions.scoring import DEFAULT_RULES, ZERO_INCLUSIVE_RULES, score_lists
 from sitescore.functions.times import format_arrest_date, parse_arrest_date
-from sitescore.operators import demand, locations, quality, safety
+from sitescore.operators import demand, graph, locations, models, quality, reports, safety, sketches, spatial
 from sitescore.plans.joins import broadcast_if_small
 from sitescore.sources import tables
 from sitescore.sources.store import SnapshotTable
@@ -235,3 +235,98 @@ def trip_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_records_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.split_complete(tables.trip_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def trip_distance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.trip_distance_quantiles(tables.trip_records(spark, data_dir))
+
+
+def zone_active_hours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.zone_active_hours(tables.trip_records(spark, data_dir))
+
+
+def hot_zone_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_zones(tables.trip_records(spark, data_dir))
+
+
+def arrest_cells_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.arrest_cells_per_borough(tables.arrest_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def _trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.trip_demand_score(tables.trip_records(spark, data_dir))
+
+
+def borough_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.borough_demand_rollup(_trip_scores(spark, data_dir), tables.zone_points(spark, data_dir))
+
+
+def peak_hours_topk(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return reports.peak_hours(_trip_scores(spark, data_dir), k)
+
+
+def zone_demand_safety_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_demand_safety_profile(
+        tables.zone_points(spark, data_dir), _trip_scores(spark, data_dir), arrest_score_plan(spark, data_dir)
+    )
+
+
+# ---------------------------------------------------------------- graphs, proximity, models
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.weighted_pagerank(graph.flow_edges(tables.trip_records(spark, data_dir)))
+
+
+def hotspot_cell_components(spark: SparkSession, data_dir: str, min_arrests: int = 5) -> DataFrame:
+    cells = safety.distinct_arrest_cells(tables.arrest_records(spark, data_dir)).where(
+        F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull() & (F.col("arrests") >= min_arrests)
+    )
+    comps = graph.touching_components(cells.select("lat_cell", "lon_cell"))
+    return comps.join(cells, ["lat_cell", "lon_cell"]).select(
+        "lat_cell", "lon_cell", "arrests", "component_lat", "component_lon", "component_cells"
+    )
+
+
+def nearest_zone_arrests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.nearest_zone_arrests(tables.arrest_records(spark, data_dir), tables.zone_points(spark, data_dir))
+
+
+def nearest_zone_arrest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily arrest counts per zone and offence with every arrest at its nearest zone point.
+
+    Repeated deliveries of a key are whole-row copies, so arrests are first folded to
+    one row per key with its number of copies; only distinct keys are located.
+    """
+    arrests = tables.arrest_records(spark, data_dir).where(
+        F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
+    )
+    per_key = arrests.groupBy("ARREST_KEY").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("ARREST_DATE").alias("ARREST_DATE"),
+        F.first("KY_CD").alias("KY_CD"), F.first("OFNS_DESC").alias("OFNS_DESC"),
+    )
+    nearest = spatial.nearest_zone_arrests(arrests, tables.zone_points(spark, data_dir))
+    rows = per_key.join(nearest, "ARREST_KEY").select(
+        "location_id", parse_arrest_date("ARREST_DATE").alias("event_time"), "KY_CD", "OFNS_DESC", "copies"
+    )
+    counts = rows.groupBy("location_id", "event_time", "KY_CD").agg(F.sum("copies").alias("n"))
+    dictionary = rows.where(F.col("KY_CD").isNotNull()).groupBy("KY_CD").agg(F.min("OFNS_DESC").alias("OFNS_DESC"))
+    return counts.join(dictionary, "KY_CD", "left").select(
+        F.col("location_id").cast("int").alias("location_id"), "event_time", F.col("KY_CD").alias("crime_ky_cd"),
+        F.col("OFNS_DESC").alias("crime_description"), F.col("n").cast("int").alias("score"),
+    )
+
+
+def arrest_hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    return spatial.hotspot_centres(tables.arrest_records(spark, data_dir), k)
+
+
+def zone_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_per_mile(tables.trip_records(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_day_demand(_trip_scores(spark, data_dir))
