@@ -330,3 +330,44 @@ def zone_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.next_day_demand(_trip_scores(spark, data_dir))
+
+
+# ---------------------------------------------------------------- raw text fields
+
+def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six trip fields from the raw text feed read as integers, fractions dropped."""
+    from sitescore.sources.csv import typed_fields
+
+    return typed_fields(tables.trip_text(spark, data_dir))
+
+
+# ---------------------------------------------------------------- siting
+
+def _nearest_zone_arrest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest rows with coordinates per nearest zone, repeats counted."""
+    return nearest_zone_arrest_score(spark, data_dir).groupBy("location_id").agg(
+        F.sum("score").cast("bigint").alias("arrests")
+    )
+
+
+def site_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked by demand and safety together.
+
+    Demand is the zone's total demand score; safety is judged from the arrests whose
+    nearest zone point it is (grid-cell matching reaches few arrests for a single zone
+    point). site_score = demand percentile x (1 - arrest percentile), so a site must
+    be both busy and quiet to rank high.
+    """
+    return reports.site_ranking(
+        tables.zone_points(spark, data_dir), _trip_scores(spark, data_dir),
+        _nearest_zone_arrest_counts(spark, data_dir),
+    )
+
+
+def site_suitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned suitability score per zone: next-month demand predicted from this
+    month's demand, fares and arrests, discounted by the zone's arrest rate."""
+    return models.suitability(
+        tables.trip_records(spark, data_dir), tables.arrest_records(spark, data_dir),
+        tables.zone_points(spark, data_dir),
+    )

@@ -57,3 +57,56 @@ def next_day_demand(trip_scores: DataFrame, as_of: str | None = None, window_day
         (target.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("hour"))).alias("forecast_time"),
         forecast.alias("forecast_score"),
     )
+
+
+def _zone_months(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone and month: trips, demand score, mean fare and arrests at the nearest zone."""
+    from sitescore.functions.times import month_start, parse_arrest_date
+    from sitescore.operators import spatial
+
+    scores = demand.trip_demand_score(trips)
+    trip_months = scores.groupBy("location_id", month_start("event_time").alias("month")).agg(
+        F.sum("count").alias("trips"), F.sum("score").alias("demand"),
+        (F.sum(F.col("amount_avg") * F.col("count")) / F.sum("count")).alias("fare"),
+    )
+    nearest = spatial.nearest_zone_arrests(arrests, zones)
+    per_key = arrests.groupBy("ARREST_KEY").agg(F.count(F.lit(1)).alias("copies"),
+                                                F.first("ARREST_DATE").alias("ARREST_DATE"))
+    arrest_months = per_key.join(nearest, "ARREST_KEY").groupBy(
+        "location_id", month_start(parse_arrest_date("ARREST_DATE")).alias("month")
+    ).agg(F.sum("copies").alias("arrests"))
+    return trip_months.join(arrest_months, ["location_id", "month"], "left").fillna(0, ["arrests"])
+
+
+def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame, min_month_share: float = 0.01) -> DataFrame:
+    """Learn next-month demand from (trips, demand, fare, arrests) and rank zones by
+    predicted demand discounted by arrests per trip.
+
+    Months holding less than ``min_month_share`` of the busiest month's trips (clock
+    faults in far-off years) are left out of training.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    zm = _zone_months(trips, arrests, zones)
+    month_sizes = zm.groupBy("month").agg(F.sum("trips").alias("m_trips"))
+    busiest = month_sizes.agg(F.max("m_trips")).first()[0] or 0
+    main = month_sizes.where(F.col("m_trips") >= F.lit(min_month_share * busiest)).select("month")
+    zm = zm.join(main, "month", "left_semi")
+    nxt = zm.select("location_id", F.add_months("month", -1).alias("month"), F.col("demand").alias("label"))
+    train = zm.join(nxt, ["location_id", "month"])
+    features = ["trips", "demand", "fare", "arrests"]
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1).fit(
+        assembler.transform(train.select(*features, F.col("label").cast("double").alias("label")))
+    )
+    last = zm.agg(F.max("month")).first()[0]
+    current = zm.where(F.col("month") == F.lit(last))
+    scored = model.transform(assembler.transform(current)).select(
+        "location_id", "month", "trips", "arrests", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_demand")
+    )
+    suit = F.col("predicted_demand") / (F.lit(1.0) + F.col("arrests") / F.greatest(F.col("trips"), F.lit(1)))
+    from pyspark.sql import Window
+    return scored.withColumn("suitability", suit).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("suitability"), "location_id")).cast("int")
+    ).select(F.col("location_id").cast("int"), "month", "predicted_demand", "arrests", "suitability", "rank")

@@ -52,3 +52,23 @@ def zone_demand_safety_profile(zones: DataFrame, trip_scores: DataFrame, arrest_
         F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand"),
         F.coalesce("arrests", F.lit(0)).cast("bigint").alias("arrests"),
     )
+
+
+def site_ranking(zones: DataFrame, trip_scores: DataFrame, arrests_per_zone: DataFrame) -> DataFrame:
+    """Zones ranked by site_score = demand percentile x (1 - arrest percentile).
+
+    The ranking windows run over one row per zone, a fixed-size dimension.
+    """
+    demand = trip_scores.groupBy("location_id").agg(F.sum("score").cast("bigint").alias("demand"))
+    base = zones.select(F.col("location_id").cast("int").alias("location_id"), "borough")
+    rows = base.join(demand, "location_id", "left").join(arrests_per_zone, "location_id", "left").select(
+        "location_id", "borough", F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand"),
+        F.coalesce("arrests", F.lit(0)).cast("bigint").alias("arrests"),
+    )
+    all_zones = Window.orderBy("demand")
+    rows = rows.withColumn("demand_pct", F.percent_rank().over(all_zones)).withColumn(
+        "safety_pct", F.lit(1.0) - F.percent_rank().over(Window.orderBy("arrests"))
+    ).withColumn("site_score", F.col("demand_pct") * F.col("safety_pct"))
+    return rows.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("site_score"), F.desc("demand"), "location_id")).cast("int")
+    )
