@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -35,8 +36,10 @@ def _norm(v):
         return "~missing"
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None).isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return v.isoformat()
+    if isinstance(v, datetime.date):
+        return f"{v.isoformat()}T00:00:00"
     if isinstance(v, float):
         return float(round(v, 9))
     if hasattr(v, "item"):
