@@ -7,7 +7,7 @@ so plans stay short and a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 5
@@ -34,12 +34,16 @@ def flow_edges(trips: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                      max_iter: int = 300) -> DataFrame:
+                      max_iter: int = 400, rounds_per_job: int = 10) -> DataFrame:
     """Stationary rank of every node of a weighted directed graph (src, dst, w).
 
     r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / W(u) + sum_{dangling u} r(u) / N),
-    iterated until the L1 change of a round is below ``tol``; ranks sum to 1. The
-    dangling mass of a round is one number, read back as a scalar.
+    iterated until the L1 change over a block of rounds is below ``tol``; ranks sum to 1.
+
+    Ranks always sum to 1, so the dangling mass of a round is 1 minus what the edges
+    carried; it is spread evenly with a sum over the node table (one row per node).
+    ``rounds_per_job`` rounds are chained lazily and then checkpointed, which keeps
+    plans short and the number of Spark jobs small.
     """
     ensure_checkpoint_dir(edges)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -47,22 +51,26 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
-    senders = out_w.select(F.col("src").alias("node")).checkpoint()
     ranks = nodes.withColumn("r", F.lit(1.0 / n)).checkpoint()
-    base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        dangling = ranks.join(senders, "node", "left_anti").agg(F.sum("r")).first()[0] or 0.0
-        contrib = ranks.join(norm, ranks.node == norm.src).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("c")
-        )
-        new = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base + damping * dangling / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")
-        )
-        new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.cache()
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    done = 0
+    while done < max_iter:
+        new = ranks
+        for _ in range(rounds_per_job):
+            contrib = new.join(norm, new.node == norm.src).groupBy(F.col("dst").alias("node")).agg(
+                F.sum(F.col("r") * F.col("p")).alias("c")
+            )
+            carried = nodes.join(contrib, "node", "left").select("node", F.coalesce("c", F.lit(0.0)).alias("c"))
+            new = carried.select(
+                "node",
+                (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("c")
+                 + F.lit(damping / n) * (F.lit(1.0) - F.sum("c").over(everything))).alias("r"),
+            )
+        new = new.checkpoint()
+        done += rounds_per_job
         delta = new.join(ranks.withColumnRenamed("r", "old"), "node").agg(
             F.sum(F.abs(F.col("r") - F.col("old")))
         ).first()[0]
-        ranks.unpersist()
         ranks = new
         if delta is not None and delta < tol:
             break
