@@ -20,7 +20,7 @@ from sitescore.functions.geo import EARTH_RADIUS_M, haversine_m
 from sitescore.operators.graph import ensure_checkpoint_dir
 
 # Grid sizes in degrees, finest first; the last covers the globe in one 3 x 3 block.
-SEARCH_LEVELS = (0.02, 0.25, 3.0, 180.0)
+SEARCH_LEVELS = (0.02, 1.0, 180.0)
 NEIGHBOUR_OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
 
