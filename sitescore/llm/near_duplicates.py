@@ -12,8 +12,10 @@ often enough are compared:
   skipped altogether.
 
 In a group of copies each document is first compared with the most central one, which links nearly all
-of them with as many comparisons as documents. Then only documents of different components
-that still meet in a posting list are compared, in blocks. Every link is confirmed on full sets.
+of them with as many comparisons as documents. Where documents of different components still have
+matching signatures, all that resemble each other are gathered and compared block by block. A pair of
+blocks gives only as many links as it takes to connect its documents, so the output grows with the
+documents and not with their pairs. Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -122,27 +124,87 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) -
     )
 
 
-def _across(matches: int):
-    """From pairs of blocks of one posting list: documents of different components whose signatures match often enough."""
+def _forest(similar: np.ndarray) -> list[tuple[int, int]]:
+    """For a matrix of which left documents resemble which right ones: links that connect the same
+    documents with as few as possible. Left ones are numbered first."""
+    n, m = similar.shape
+    group, links = np.arange(n + m), []
+    for i in np.flatnonzero(similar.any(axis=1)).tolist():
+        others = n + np.flatnonzero(similar[i])
+        apart, at = np.unique(group[others], return_index=True)
+        at = at[apart != group[i]]
+        links += [(i, int(o)) for o in others[at]]
+        if len(at):
+            group[np.isin(group, apart)] = group[i]
+    return links
+
+
+def _resembling(matches: int):
+    """From pairs of blocks of a posting list: links between documents whose signatures match often enough, if they connect components."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found: list[tuple[int, int]] = []
             for row in range(batch.num_rows):
-                sides = []
-                for c in ("left", "right"):
-                    block = batch.column(c)[row].values
-                    signature = block.field("signature")
-                    sides.append((np.asarray(block.field("id")), np.asarray(block.field("component")), np.asarray(signature.flatten()).reshape(len(block), -1)))
-                (a, ca, sa), (b, cb, sb) = sides
-                found = []
-                for i in range(len(a)):
-                    other = np.flatnonzero((cb != ca[i]) & (b != a[i]))
-                    hits = other[(sb[other] == sa[i]).sum(axis=1) >= matches]
-                    found.append(np.stack([np.minimum(a[i], b[hits]), np.maximum(a[i], b[hits])]))
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+                (a, ca, sa), (b, cb, sb) = (
+                    (np.asarray(x.field("id")), np.asarray(x.field("component")), np.asarray(x.field("signature").flatten()).reshape(len(x), -1))
+                    for x in (batch.column("left")[row].values, batch.column("right")[row].values))
+                similar = np.stack([(sb == s).sum(axis=1) >= matches for s in sa]) & (ca[:, None] != cb)
+                found += [(int(a[i]), int(b[j - len(a)])) for i, j in _forest(similar)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], names=["a", "b"])
+    return run
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each left set shares with each right one."""
+    sets = [*left, *right]
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    sides = np.zeros((2, len(values)), bool)
+    sides[(row >= len(left)).astype(int), column] = True
+    shared = np.flatnonzero(sides.all(axis=0))  # others can't be in common
+    place = np.full(len(values), -1)
+    place[shared] = np.arange(len(shared))
+    row, column = row[place[column] >= 0], place[column][place[column] >= 0]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), 8192):
+        here = (column >= at) & (column < at + 8192)
+        table = np.zeros((len(sets), min(8192, len(shared) - at)), np.float32)
+        table[row[here], column[here] - at] = 1
+        total += table[: len(left)] @ table[len(left) :].T
+    return total
+
+
+def _linked(similarity: int):
+    """For two blocks of a group: links that connect the same documents as all confirmed links between the blocks do."""
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        ids, blocks = table.column("id").to_numpy(), table.column("block").to_numpy()
+        sets = [np.frombuffer(x, _U) for x in table.column("shingles").to_pylist()]
+        i, j = (np.flatnonzero(blocks == k.as_py()) for k in key[1:])
+        found = []
+        if len(i) and len(j):
+            common = _common([sets[x] for x in i], [sets[x] for x in j])
+            sizes = np.array(list(map(len, sets)))
+            similar = 100 * common >= similarity * (sizes[i][:, None] + sizes[j] - common)
+            found = [(int(ids[i[x]]), int(ids[j[y - len(i)]])) for x, y in _forest(similar)]
+        return pa.table([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
     return run
 
 
+def _linked_within(groups: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Confirmed links in groups (id, gathered), every two documents of a group compared once, in pairs of blocks."""
+    groups = stored(groups, "gathered")
+    sizes = groups.groupBy("gathered").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sets = texts.join(broadcast_if_small(groups.select("id").distinct()), "id", "left_semi").mapInArrow(_full_sets(size), "id long, shingles binary")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return stored(
+        groups.join(sizes, "gathered").select("id", "gathered", "blocks", block.alias("block")).join(sets, "id")
+        .select("id", "gathered", "block", "shingles", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+        .groupBy("gathered", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .applyInArrow(_linked(similarity), "a long, b long"),
+        "links",
+    )
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = SHINGLE, similarity: int = SIMILARITY,
                     coordinates: int = COORDINATES, matches: int = MATCHES) -> DataFrame:
     """Groups documents that are linked, directly or through others.
@@ -185,8 +247,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         "blocks",
     )
     left, right = blocks.select("pair", F.col("block").alias("i"), F.col("docs").alias("left")), blocks.select("pair", F.col("block").alias("j"), F.col("docs").alias("right"))
-    rest = left.join(right, "pair").filter("i <= j").select("left", "right").mapInArrow(_across(matches), "a long, b long").distinct()
-    second = _confirmed(stored(rest, "candidates"), texts, size, similarity)
+    alike = left.join(right, "pair").filter("i <= j").select("left", "right").mapInArrow(_resembling(matches), "a long, b long")
+    gathered = connected_components(alike)
+    gathered = gathered.unionAll(gathered.select(F.col("component").alias("node"), "component")).distinct().toDF("id", "gathered")
+    second = _linked_within(gathered, texts, size, similarity)
 
     repeated = members.filter("first IS NOT NULL").groupBy("id").agg(F.min("first").alias("lo"), F.max("first").alias("hi")).filter("lo <> hi").select(F.explode(F.array("lo", "hi")).alias("a"), F.col("id").alias("b"))
     groups = connected_components(first.unionAll(second).unionAll(repeated))
