@@ -142,6 +142,13 @@ def _forest(similar: np.ndarray) -> list[tuple[int, int]]:
 def _resembling(matches: int):
     """From pairs of blocks of a posting list: links between documents whose signatures match often enough, if they connect components."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}  # most lists of a group connect the same documents; a task says so once
+
+        def top(x: int) -> int:
+            while (up := above.setdefault(x, x)) != x:
+                above[x] = x = above[up]
+            return x
+
         for batch in batches:
             found: list[tuple[int, int]] = []
             for row in range(batch.num_rows):
@@ -149,7 +156,11 @@ def _resembling(matches: int):
                     (np.asarray(x.field("id")), np.asarray(x.field("component")), np.asarray(x.field("signature").flatten()).reshape(len(x), -1))
                     for x in (batch.column("left")[row].values, batch.column("right")[row].values))
                 similar = np.stack([(sb == s).sum(axis=1) >= matches for s in sa]) & (ca[:, None] != cb)
-                found += [(int(a[i]), int(b[j - len(a)])) for i, j in _forest(similar)]
+                for i, j in _forest(similar):
+                    x, y = int(a[i]), int(b[j - len(a)])
+                    if top(x) != top(y):
+                        above[top(x)] = top(y)
+                        found.append((x, y))
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], names=["a", "b"])
     return run
 
