@@ -329,7 +329,11 @@ def zone_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.next_day_demand(_trip_scores(spark, data_dir))
+    """Hourly demand for the day after the latest pickup within its own file's month."""
+    trips = tables.trip_records(spark, data_dir)
+    start, pickup = quality.file_month_start(), F.col(demand.PICKUP)
+    latest = trips.where((pickup >= start) & (pickup < F.add_months(start, 1))).agg(F.max(F.to_date(pickup))).first()[0]
+    return models.next_day_demand(_trip_scores(spark, data_dir), latest)
 
 
 # ---------------------------------------------------------------- raw text fields
@@ -368,6 +372,6 @@ def site_suitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned suitability score per zone: next-month demand predicted from this
     month's demand, fares and arrests, discounted by the zone's arrest rate."""
     return models.suitability(
-        tables.trip_records(spark, data_dir), tables.arrest_records(spark, data_dir),
+        tables.trip_records(spark, data_dir).where(quality.plausible_pickup()), tables.arrest_records(spark, data_dir),
         tables.zone_points(spark, data_dir),
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescore.operators.components import connected_components
+
 CHECKPOINT_EVERY = 5
 
 
@@ -72,8 +74,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
             F.sum(F.abs(F.col("r") - F.col("old")))
         ).first()[0]
         ranks = new
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {done} rounds; allow more rounds or a larger tolerance")
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("node").cast("int").alias("location_id"), (F.col("r") / F.lit(total)).alias("rank"))
 
@@ -91,13 +95,12 @@ def cell_id(lat_cell, lon_cell):
     return lat_cell.cast("bigint") * F.lit(LON_SPAN) + (lon_cell.cast("bigint") + F.lit(LON_SHIFT))
 
 
-def touching_components(cells: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def touching_components(cells: DataFrame) -> DataFrame:
     """Connected groups of grid cells (lat_cell, lon_cell) under 8-neighbour touching.
 
     Returns each cell with component_lat, component_lon (the smallest cell of its
     group by lat, then lon) and component_cells. Each cell probes its at most 8
-    neighbours, so the edge table is linear in the cells; the smallest label spreads
-    one step per round until no label changes.
+    neighbours, so the edge table is linear in the cells.
     """
     ensure_checkpoint_dir(cells)
     v = cells.select("lat_cell", "lon_cell", cell_id(F.col("lat_cell"), F.col("lon_cell")).alias("id")).checkpoint()
@@ -105,18 +108,9 @@ def touching_components(cells: DataFrame, max_iter: int = 10_000) -> DataFrame:
     probes = v.select("id", "lat_cell", "lon_cell", F.explode(offsets).alias("o")).select(
         "id", cell_id(F.col("lat_cell") + F.col("o.dy"), F.col("lon_cell") + F.col("o.dx")).alias("nid")
     )
-    edges = probes.join(v.select(F.col("id").alias("nid")), "nid").select("id", "nid").checkpoint()
-    labels = v.select("id", F.col("id").alias("label"))
-    for _ in range(max_iter):
-        proposals = edges.join(labels.select(F.col("id").alias("nid"), F.col("label").alias("nl")), "nid").groupBy(
-            "id").agg(F.min("nl").alias("nl"))
-        new = labels.join(proposals, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
+    edges = probes.join(v.select(F.col("id").alias("nid")), "nid").select(F.col("id").alias("a"), F.col("nid").alias("b"))
+    labels = v.join(connected_components(edges).withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_cells"))
     roots = v.select(F.col("id").alias("label"), F.col("lat_cell").alias("component_lat"),
                      F.col("lon_cell").alias("component_lon"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitescore.operators import demand
+from sitescore.sources.store import scratch_dir
 
 
 def fare_per_mile(trips: DataFrame) -> DataFrame:
@@ -34,12 +35,12 @@ def next_day_demand(trip_scores: DataFrame, as_of: str | None = None, window_day
 
     The forecast for an hour is the mean of two seasonal averages over the trailing
     ``window_days``: the same hour on every day, and the same hour on the same weekday.
-    Hours with no trips count as a score of 0. ``as_of`` defaults to the 99.9th
-    percentile day of the scores, which ignores the odd far-off clock fault.
+    Hours with no trips count as a score of 0. ``as_of`` defaults to the latest
+    day of the scores; leave clock faults out of them, or give the day.
     """
     days = trip_scores.select(F.to_date("event_time").alias("day"), "location_id", "event_time", "score")
     if as_of is None:
-        as_of = days.agg(F.date_from_unix_date(F.percentile_approx(F.unix_date("day"), 0.999, 10000))).first()[0]
+        as_of = days.agg(F.max("day")).first()[0]
     if as_of is None:
         return days.sparkSession.createDataFrame([], "location_id int, forecast_time timestamp_ntz, forecast_score double")
     end = F.lit(str(as_of)).cast("date")
@@ -78,21 +79,18 @@ def _zone_months(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> Data
     return trip_months.join(arrest_months, ["location_id", "month"], "left").fillna(0, ["arrests"])
 
 
-def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame, min_month_share: float = 0.01) -> DataFrame:
+def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> DataFrame:
     """Learn next-month demand from (trips, demand, fare, arrests) and rank zones by
     predicted demand discounted by arrests per trip.
 
-    Months holding less than ``min_month_share`` of the busiest month's trips (clock
-    faults in far-off years) are left out of training.
+    Trips with implausible pickup times should be left out by the caller.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    zm = _zone_months(trips, arrests, zones)
-    month_sizes = zm.groupBy("month").agg(F.sum("trips").alias("m_trips"))
-    busiest = month_sizes.agg(F.max("m_trips")).first()[0] or 0
-    main = month_sizes.where(F.col("m_trips") >= F.lit(min_month_share * busiest)).select("month")
-    zm = zm.join(main, "month", "left_semi")
+    path = scratch_dir(trips.sparkSession, "zone-months")
+    _zone_months(trips, arrests, zones).write.parquet(path)  # small, and read several times
+    zm = trips.sparkSession.read.parquet(path)
     nxt = zm.select("location_id", F.add_months("month", -1).alias("month"), F.col("demand").alias("label"))
     train = zm.join(nxt, ["location_id", "month"])
     features = ["trips", "demand", "fare", "arrests"]

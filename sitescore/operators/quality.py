@@ -37,6 +37,12 @@ def file_month_start(source_file: str = "source_file"):
     return F.make_date(y, m, F.lit(1)).cast("timestamp_ntz")
 
 
+def plausible_pickup():
+    """Whether a pickup lies in its file's month, or up to 40 days before it as late rows do. Others are clock faults."""
+    start = file_month_start()
+    return (F.col(demand.PICKUP) >= F.date_sub(start, 40)) & (F.col(demand.PICKUP) < F.date_add(F.add_months(start, 1), 1))
+
+
 def late_rows_per_file(trips: DataFrame) -> DataFrame:
     """Per monthly file: rows, rows picked up before its month, rows at or after the next month."""
     start = file_month_start()

@@ -28,10 +28,14 @@ def trip_distance_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     ).select("location_id", "trips", F.col("_q")[0].alias("p50_distance"), F.col("_q")[1].alias("p90_distance"))
 
 
-def zone_active_hours(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per pickup zone: approximate number of distinct nearest hours with a kept trip."""
-    kept = demand.scored_trips(trips)
-    return kept.groupBy("location_id").agg(F.approx_count_distinct("event_time", rsd).alias("active_hours"))
+def zone_active_hours(trips: DataFrame) -> DataFrame:
+    """Per pickup zone: number of distinct nearest hours with a kept trip.
+
+    A sketch is off by one or two in small zones, which is over 5% there. A zone has at most 8,760 hours a
+    year, so the pairs are few once each task has merged its own, and counting them is exact.
+    """
+    hours = demand.scored_trips(trips).groupBy("location_id", "event_time").agg(F.lit(1).alias("one"))
+    return hours.groupBy("location_id").agg(F.count("one").alias("active_hours"))
 
 
 def arrest_cells_per_borough(arrests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

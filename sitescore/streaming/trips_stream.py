@@ -8,7 +8,9 @@ row lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescore import schemas
@@ -53,9 +55,11 @@ def finish_scores(state: DataFrame) -> DataFrame:
 
 
 def upsert(table: SnapshotTable, changed: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of the changed keys in a snapshot table (idempotent for a replayed batch)."""
+    """Replace the rows of the changed keys in a snapshot table (idempotent for a replayed batch). Null keys equal each other."""
     if table.exists():
-        merged = table.read().join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+        stored, new = table.read(), changed.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        merged = stored.join(new, same, "left_anti").unionByName(changed)
     else:
         merged = changed
     table.replace(merged)
@@ -109,10 +113,8 @@ def run_hourly_window_counts(spark: SparkSession, landing_dir: str, checkpoint_d
     one far-future time cannot close every open hour at once.
     """
     trips = trip_file_stream(spark, landing_dir, files_per_batch)
-    start = quality.file_month_start()
-    sane = (F.col(demand.PICKUP) >= F.date_sub(start, 40)) & (F.col(demand.PICKUP) < F.date_add(F.add_months(start, 1), 1))
     counts = (
-        trips.where(F.col("PULocationID").isNotNull() & sane)
+        trips.where(F.col("PULocationID").isNotNull() & quality.plausible_pickup())
         .withColumn("pickup", F.col(demand.PICKUP).cast("timestamp"))
         .withWatermark("pickup", lateness)
         .groupBy(F.window("pickup", "1 hour"), F.col("PULocationID").alias("location_id"))
