@@ -15,6 +15,7 @@ in different tasks, and only the joins of one text meet in one task.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +56,9 @@ class Encoder:
         self.tokenizer.no_padding()
         self.piece_chars, self.margin = piece_chars, margin
         self.known: dict[bytes, bytes] = {}
+        ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
+        self.folds_case = all(ids(x) == ids(x.lower()) for x in ("A", "The", "WORD", "It'S"))
+        self.marks = "".join(m for m in ".,!?;:*#$%&" if ids(f"ab1{m}{m}") == ids("ab1") + ids(m + m)).encode()
         self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
 
     # --- words -----------------------------------------------------------------
@@ -62,19 +66,36 @@ class Encoder:
     def words(self, piece: bytes) -> list[bytes]:
         """The token ids of each word of a piece, as the bytes of 32-bit integers."""
         words = piece.split()
+        found = list(map(self.known.get, words))
+        if None in found:
+            long = self._learn({w for w, ids in zip(words, found) if ids is None})
+            found = [ids if ids is not None else self.known[w] if w not in long else long[w] for w, ids in zip(words, found)]
+        return found
+
+    def _learn(self, new: set[bytes]) -> dict[bytes, bytes]:
+        """Adds words to the known ones, and returns those too long to be kept."""
         known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > MEMORY_WORDS:
-                known.clear()
-                new = list(set(words))
-            short = [w for w in new if len(w) <= self.piece_chars]
-            for w, e in zip(short, self.tokenizer.encode_batch([w.decode() for w in short], add_special_tokens=False)):
-                known[w] = np.array(e.ids, np.uint32).tobytes()
-            if len(short) < len(new):
-                long = {w: np.array([i for i, _, _ in self.run(w.decode())], np.uint32).tobytes() for w in new if len(w) > self.piece_chars}
-                return [long[w] if w in long else known[w] for w in words]
-        return [known[w] for w in words]
+        if len(known) > MEMORY_WORDS:
+            known.clear()
+        long = {w: np.array([i for i, _, _ in self.run(w.decode())], np.uint32).tobytes() for w in new if len(w) > self.piece_chars}
+        parts = {w: self._parts(w) for w in new if w not in long}
+        asked = [x for x in {x for two in parts.values() for x in two} if x not in known]
+        for x, e in zip(asked, self.tokenizer.encode_batch([x.decode() for x in asked], add_special_tokens=False)):
+            known[x] = np.array(e.ids, np.uint32).tobytes()
+        for w, two in parts.items():
+            known[w] = b"".join([known[x] for x in two])
+        return long
+
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """A word as it is looked up: in lower case and without the marks after it, if the tokenizer treats these apart.
+        Many words then share their entry."""
+        if not word.isascii():
+            return (word,)
+        core = word.rstrip(self.marks)
+        if not core or not core[-1:].isalnum():
+            core = word
+        folded = core.lower() if self.folds_case and b"<" not in core else core
+        return (folded, word[len(core) :]) if len(core) < len(word) else (folded,)
 
     def join(self, left: "Piece", right: "Piece") -> "Piece":
         """Two neighbouring pieces as one. Only words around the cut are encoded again."""
@@ -178,7 +199,9 @@ _ENCODERS: dict[tuple, Encoder] = {}
 
 
 def _encoder(spec: str) -> Encoder:
-    """One encoder per Python worker, so that its memory of words serves all tasks."""
+    """One encoder per Python worker, so that its memory of words serves all tasks. Spark's tasks use all
+    cores already; threads of the tokenizer would only get in their way."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if spec not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[spec] = Encoder(spec)
