@@ -83,18 +83,20 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     Adds n_lines (before) and n_dropped; an input column of either name is replaced. A text that
     loses nothing is unchanged, null included; null and empty texts have one empty line.
     """
-    bitmaps = line_bitmaps(docs, text, doc_id, min_chars, min_docs)
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    plain = {n: f"c{i}" for i, n in enumerate(names)}  # so that no input column has the name of a step here
+    rows, body = docs.select(*[F.col(n).alias(c) for n, c in plain.items()]), plain[text]
+    bitmaps = line_bitmaps(rows, body, plain[doc_id], min_chars, min_docs)
     stays = lambda _, i: F.coalesce(F.getbit(F.try_element_at("_keep", (i / 64).cast("int")), i % 64), F.lit(1)) == 1
     return (
-        _identified(docs.select(names), doc_id, text)
+        _identified(rows, plain[doc_id], body)
         .join(bitmaps.withColumnRenamed("keep", "_keep"), ["_doc", "_print"], "left")
-        .withColumn("_lines", F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1))
+        .withColumn("_lines", F.split(F.coalesce(F.col(body), F.lit("")), "\n", -1))
         .withColumn("_kept", F.when(F.col("_keep").isNotNull(), F.filter("_lines", stays)))
         .withColumns({
             "n_lines": F.size("_lines").cast("long"),
             "n_dropped": F.when(F.col("_kept").isNull(), F.lit(0)).otherwise(F.size("_lines") - F.size("_kept")).cast("long"),
-            text: F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")),
+            body: F.when(F.col("_kept").isNull(), F.col(body)).otherwise(F.array_join("_kept", "\n")),
         })
-        .select(*names, "n_lines", "n_dropped")
+        .select(*[F.col(c).alias(n) for n, c in plain.items()], "n_lines", "n_dropped")
     )

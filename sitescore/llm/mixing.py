@@ -63,7 +63,8 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str
     Equal seeds give equal mixes.
     """
     names = [c for c in keep or docs.columns if c not in ("size", "source_size", "target", "copies")]
-    rows = docs.select(*names, F.col(source).alias("_source"), word_count(F.col(text)).alias("size"), F.xxhash64(doc_id).alias("_tie"))
+    plain = {n: f"c{i}" for i, n in enumerate(names)}  # so that no input column has the name of a step here
+    rows = docs.select(*[F.col(n).alias(c) for n, c in plain.items()], F.col(source).alias("_source"), word_count(F.col(text)).alias("size"), F.xxhash64(doc_id).alias("_tie"))
     ranked = stored(
         rows.repartitionByRange(F.asc_nulls_last("_source"), "size", "_tie").sortWithinPartitions(F.asc_nulls_last("_source"), "size", "_tie")
         .withColumn("_at", F.monotonically_increasing_id()),
@@ -95,11 +96,13 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str
         F.col("_source").alias("_of_offset"), F.get(F.array(*draws), (F.array_position("off", F.array_min("off")) - 1).cast("int")).alias("_offset"))
     return (
         placed.join(broadcast_if_small(stored(best, "mix-draws")), F.col("_source").eqNullSafe(F.col("_of_offset")))
-        .withColumn("copies", copies(F.col("_offset"))).select(*names, "size", "source_size", "target", "copies")
+        .withColumn("copies", copies(F.col("_offset"))).select(*[F.col(c).alias(n) for n, c in plain.items()], "size", "source_size", "target", "copies")
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as :func:`mix` says, with the columns of docs."""
-    every = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mix(docs, **options).filter("copies > 0").withColumn("_copy", every).select(docs.columns)
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    given = {k: options.pop(k, k) for k in ("text", "doc_id", "source")}
+    plain = mix(docs.toDF(*names), **{k: names[docs.columns.index(v)] for k, v in given.items()}, **options)
+    return plain.filter("copies > 0").select(*names, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(names).toDF(*docs.columns)

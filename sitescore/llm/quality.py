@@ -22,6 +22,8 @@ REPEAT_WINDOW = 5
 #: Documents on which the rules' costs and rejections are measured.
 SAMPLE_DOCS = 2000
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 #: Each rule is true for documents to reject. ``doc`` is the text; the counts of
 #: :func:`text_counts` can be used too.
 RULES: dict[str, str] = {
@@ -41,8 +43,7 @@ def text_counts(docs: DataFrame, text: str = "text", repeat_window: int = REPEAT
     a word that equal an earlier one; n_repeat_words, words in windows of repeat_window words
     that the text has at least twice. Input columns of these names are replaced.
     """
-    made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    names = [c for c in docs.columns if c not in made]
+    names = [c for c in docs.columns if c not in COUNTS]
     hashed = ", ".join(f"get(_words, i + {k})" for k in range(repeat_window))
     several = F.expr("size(array_distinct(_windows)) < size(_windows)")
     return (
@@ -92,7 +93,8 @@ def judge(docs: DataFrame, text: str = "text", rules: Mapping[str, str] = RULES,
     """
     added = ("base_failed", "kept", "rejected_by")
     names = [c for c in docs.columns if c not in added]
-    rows = docs.select(*names, F.coalesce(F.col(text), F.lit("")).alias("doc"))
+    plain = [f"c{i}" for i in range(len(names))]  # so that no input column has the name of a step here
+    rows = docs.select(*[F.col(n).alias(c) for n, c in zip(names, plain)], F.coalesce(F.col(text), F.lit("")).alias("doc"))
     total = docs.count()
     sample = rows.select("doc").sample(min(1.0, sample_docs / max(total, 1)), seed=1) if total else rows.select("doc")
     order = cascade_order(stored(text_counts(sample, "doc").repartition(4), "quality-sample"), rules)
@@ -105,5 +107,6 @@ def judge(docs: DataFrame, text: str = "text", rules: Mapping[str, str] = RULES,
     return (
         counted.withColumn("base_failed", base)
         .withColumn("rejected_by", F.when(F.col("base_failed"), "base").otherwise(cascade))
-        .withColumn("kept", F.col("rejected_by").isNull()).drop("doc")
+        .withColumn("kept", F.col("rejected_by").isNull())
+        .select(*[F.col(c).alias(n) for n, c in zip(names, plain) if n not in COUNTS], *COUNTS, "base_failed", "kept", "rejected_by")
     )
