@@ -328,11 +328,15 @@ def zone_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fare_per_mile(tables.trip_records(spark, data_dir))
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly demand for the day after the latest pickup within its own file's month."""
-    trips = tables.trip_records(spark, data_dir)
+def _latest_day(trips: DataFrame):
+    """Day of the latest pickup within its own file's month, so clock faults don't count."""
     start, pickup = quality.file_month_start(), F.col(demand.PICKUP)
-    latest = trips.where((pickup >= start) & (pickup < F.add_months(start, 1))).agg(F.max(F.to_date(pickup))).first()[0]
+    return trips.where((pickup >= start) & (pickup < F.add_months(start, 1))).agg(F.max(F.to_date(pickup))).first()[0]
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly demand for the day after the latest pickup."""
+    latest = _latest_day(tables.trip_records(spark, data_dir))
     return models.next_day_demand(_trip_scores(spark, data_dir), latest)
 
 
@@ -371,7 +375,8 @@ def site_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_suitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned suitability score per zone: next-month demand predicted from this
     month's demand, fares and arrests, discounted by the zone's arrest rate."""
+    trips = tables.trip_records(spark, data_dir)
     return models.suitability(
-        tables.trip_records(spark, data_dir).where(quality.plausible_pickup()), tables.arrest_records(spark, data_dir),
-        tables.zone_points(spark, data_dir),
+        trips.where(quality.plausible_pickup()), tables.arrest_records(spark, data_dir),
+        tables.zone_points(spark, data_dir), _latest_day(trips),
     )

@@ -79,18 +79,19 @@ def _zone_months(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> Data
     return trip_months.join(arrest_months, ["location_id", "month"], "left").fillna(0, ["arrests"])
 
 
-def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> DataFrame:
+def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame, as_of) -> DataFrame:
     """Learn next-month demand from (trips, demand, fare, arrests) and rank zones by
     predicted demand discounted by arrests per trip.
 
-    Trips with implausible pickup times should be left out by the caller.
+    The month of the date ``as_of`` is the one ranked; a pickup rounded into the month after it doesn't
+    start that month. Trips with implausible pickup times should be left out by the caller.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     path = scratch_dir(trips.sparkSession, "zone-months")
     _zone_months(trips, arrests, zones).write.parquet(path)  # small, and read several times
-    zm = trips.sparkSession.read.parquet(path)
+    zm = trips.sparkSession.read.parquet(path).where(F.col("month") <= F.lit(as_of))
     nxt = zm.select("location_id", F.add_months("month", -1).alias("month"), F.col("demand").alias("label"))
     train = zm.join(nxt, ["location_id", "month"])
     features = ["trips", "demand", "fare", "arrests"]
