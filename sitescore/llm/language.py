@@ -11,12 +11,12 @@ The n-gram models are counted from labelled texts. That sample is bounded: about
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +32,8 @@ LENGTHS = (2, 4)
 ROUNDS = 30
 UNKNOWN = "und"
 
-_LETTER = regex.compile(r"\p{L}")
-_NO_LETTERS = regex.compile(r"[^\p{L}]+")
+_LETTER = re.compile(r"[^\W\d_]")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def ngram_buckets(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def ngram_buckets(text: str) -> tuple[np.ndarray, np.ndarray]:
         if n >= LENGTHS[0]:
             found.append(((value * np.uint32(0x9E3779B1)) >> np.uint32(16)) % np.uint32(BUCKETS))
     counts = np.bincount(np.concatenate(found), minlength=BUCKETS)
-    buckets = np.flatnonzero(counts)
+    buckets = np.flatnonzero(counts > 0)
     return buckets, counts[buckets].astype(np.float64)
 
 
@@ -55,6 +55,11 @@ class LanguageModel:
 
     languages: list[str]
     likelihoods: np.ndarray
+    logs: np.ndarray = field(init=False, repr=False)
+
+    def __post_init__(self):
+        self.logs = np.log(self.likelihoods)
+        self.likelihoods = self.likelihoods.astype(np.float32)
 
     def mixture(self, text: str) -> tuple[list[int], np.ndarray]:
         """The languages in a text and their proportions, largest first."""
@@ -63,12 +68,12 @@ class LanguageModel:
         # n-grams overlap, so they carry as much evidence as a third of their number would
         counts = counts / (LENGTHS[1] - LENGTHS[0] + 1)
         penalty = 0.5 * np.log(max(counts.sum(), 2.0)) * 4
-        alone = counts @ np.log(p)
+        alone = counts @ self.logs[buckets]
         chosen, share, best = [int(alone.argmax())], np.ones(1), float(alone.max())
         while len(chosen) < len(self.languages):
             now = p[:, chosen] @ share
             # what each other language would gain with a tenth of the text
-            gain = counts @ np.log(0.9 + 0.1 * p / now[:, None])
+            gain = counts @ np.log(np.float32(0.9) + p * (np.float32(0.1) / now.astype(np.float32))[:, None])
             gain[chosen] = -np.inf
             add = int(gain.argmax())
             if gain[add] <= 0:
