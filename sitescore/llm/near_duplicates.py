@@ -13,7 +13,8 @@ often enough are compared:
 
 In a group of copies each document is first compared with the most central one, which links nearly all
 of them with as many comparisons as documents. Where documents of different components still have
-matching signatures, all that resemble each other are gathered and compared block by block. A pair of
+matching signatures, all that resemble each other are gathered, first through the longest list of each
+document and then through the lists that still hold several groups, and compared block by block. A pair of
 blocks gives only as many links as it takes to connect its documents, so the output grows with the
 documents and not with their pairs. Every link is confirmed on full sets.
 """
@@ -140,7 +141,7 @@ def _forest(similar: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _resembling(matches: int):
-    """From pairs of blocks of a posting list: links between documents whose signatures match often enough, if they connect components."""
+    """From pairs of blocks of a posting list: links between gathered groups that have documents of different components whose signatures match often enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         above: dict[int, int] = {}  # most lists of a group connect the same documents; a task says so once
 
@@ -150,21 +151,35 @@ def _resembling(matches: int):
             return x
 
         for batch in batches:
-            found: list[tuple[int, int]] = []
             for row in range(batch.num_rows):
                 (a, ca, sa), (b, cb, sb) = (
-                    (np.asarray(x.field("id")), np.asarray(x.field("component")), np.asarray(x.field("signature").flatten()).reshape(len(x), -1))
+                    (np.asarray(x.field("gathered")), np.asarray(x.field("component")), np.asarray(x.field("signature").flatten()).reshape(len(x), -1))
                     for x in (batch.column("left")[row].values, batch.column("right")[row].values))
-                similar = np.stack([(sb == s).sum(axis=1) >= matches for s in sa]) & (ca[:, None] != cb)
+                similar = np.stack([(sb == s).sum(axis=1) >= matches for s in sa]) & (ca[:, None] != cb) & (a[:, None] != b)
                 for i, j in _forest(similar):
-                    x, y = int(a[i]), int(b[j - len(a)])
-                    if top(x) != top(y):
-                        above[top(x)] = top(y)
-                        found.append((x, y))
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], names=["a", "b"])
+                    x, y = top(int(a[i])), top(int(b[j - len(a)]))
+                    above[max(x, y)] = min(x, y)
+        # each on the smallest of its group: stars take the fewest rounds to join
+        found = [(x, top(x)) for x in list(above) if top(x) != x]
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
     return run
 
 
+def _alike(posted: DataFrame, unique: DataFrame, matches: int) -> DataFrame:
+    """Links (a, b) between the gathered groups of posted (id, pair, component, gathered) that resemble each other across components."""
+    mixed = (
+        posted.groupBy("pair").agg(F.count("*").alias("docs"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("component", "gathered") for f in (F.min, F.max)])
+        .filter("min_component <> max_component AND min_gathered <> max_gathered").select("pair", "docs")
+    )
+    blocks = stored(
+        posted.join(mixed, "pair").join(unique, "id")
+        .groupBy("pair", F.expr(f"pmod(xxhash64(id), ceil(docs / {BLOCK}))").alias("block")).agg(F.collect_list(F.struct("gathered", "component", "signature")).alias("docs")),
+        "blocks",
+    )
+    left, right = blocks.select("pair", F.col("block").alias("i"), F.col("docs").alias("left")), blocks.select("pair", F.col("block").alias("j"), F.col("docs").alias("right"))
+    return stored(left.join(right, "pair").filter("i <= j").select("left", "right").mapInArrow(_resembling(matches), "a long, b long"), "alike")
+
+
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many shingles each left set shares with each right one."""
     sets = [*left, *right]
@@ -250,16 +265,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     first = _confirmed(stored(near.select(F.col("id").alias("a"), F.col("centre").alias("b")), "candidates"), texts, size, similarity)
     groups = connected_components(first)
 
-    placed = posted.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "pair", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("pair").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("docs")).filter("lo <> hi").select("pair", "docs")
-    blocks = stored(
-        placed.join(mixed, "pair").join(unique, "id")
-        .groupBy("pair", F.expr(f"pmod(xxhash64(id), ceil(docs / {BLOCK}))").alias("block")).agg(F.collect_list(F.struct("id", "component", "signature")).alias("docs")),
-        "blocks",
-    )
-    left, right = blocks.select("pair", F.col("block").alias("i"), F.col("docs").alias("left")), blocks.select("pair", F.col("block").alias("j"), F.col("docs").alias("right"))
-    alike = left.join(right, "pair").filter("i <= j").select("left", "right").mapInArrow(_resembling(matches), "a long, b long")
-    gathered = connected_components(alike)
+    placed = stored(posted.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "pair", F.coalesce("component", "id").alias("component")), "placed")
+    lists = placed.groupBy("pair").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("docs")).filter("lo <> hi").select("pair", "docs")
+    # each document in its longest list only: that gathers most of a dense group, and the other lists have little to add
+    longest = placed.join(lists, "pair").groupBy("id").agg(F.max(F.struct("docs", "pair", "component")).alias("x")).select("id", "x.pair", "x.component", F.col("id").alias("gathered"))
+    alike = _alike(longest, unique, matches)
+    gathered = connected_components(alike).toDF("id", "gathered")
+    rest = placed.join(gathered, "id", "left").select("id", "pair", "component", F.coalesce("gathered", "id").alias("gathered"))
+    gathered = connected_components(alike.unionAll(_alike(rest, unique, matches)))
     gathered = gathered.unionAll(gathered.select(F.col("component").alias("node"), "component")).distinct().toDF("id", "gathered")
     second = _linked_within(gathered, texts, size, similarity)
 
