@@ -43,6 +43,12 @@ def plausible_pickup():
     return (F.col(demand.PICKUP) >= F.date_sub(start, 40)) & (F.col(demand.PICKUP) < F.date_add(F.add_months(start, 1), 1))
 
 
+def by_end_of_file_month():
+    """Whether a pickup lies before the end of its file's month, however old. Later ones, and none at all, are clock faults."""
+    pickup, end = F.col(demand.PICKUP), F.add_months(file_month_start(), 1).cast("timestamp_ntz")
+    return pickup.isNotNull() & F.coalesce(pickup < end, F.lit(True))
+
+
 def late_rows_per_file(trips: DataFrame) -> DataFrame:
     """Per monthly file: rows, rows picked up before its month, rows at or after the next month."""
     start = file_month_start()

@@ -12,14 +12,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitescore import schemas
 from sitescore.functions.numbers import to_micros, truncated_mean
 from sitescore.functions.scoring import DEFAULT_RULES, paid_trip, shared_trip, short_trip
+from sitescore.functions.times import hour_start
 from sitescore.operators import demand, quality
-from sitescore.sources.store import SnapshotTable
+from sitescore.sources.store import SnapshotTable, list_children
 
 KEYS = ["location_id", "event_time"]
+LATE, CLOCK_FAULT = "late", "clock fault"
+ZONE_HOURS = T.StructType([T.StructField("location_id", T.IntegerType()), T.StructField("hour_start", T.TimestampNTZType()),
+                           T.StructField("trips", T.LongType())])
+HOUR_COUNTS = T.StructType([*ZONE_HOURS, T.StructField("latest_pickup", T.TimestampNTZType())])
+UNCOUNTED = T.StructType([*schemas.TRIP_RECORDS, T.StructField("reason", T.StringType())])
 
 
 def trip_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -104,24 +111,68 @@ def run_trip_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     return spark.read.parquet(trips_dir).unionByName(spark.read.parquet(quarantine_dir))
 
 
-def run_hourly_window_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str,
-                             lateness: str = "2 hours", files_per_batch: int = 1) -> DataFrame:
-    """Trips per pickup zone and clock hour, each hour closed once the watermark passes it.
+def _hour_closed(latest: str | None, lateness: str) -> Column:
+    """Whether an hour ends at or before the clock, which stands ``lateness`` before the latest pickup."""
+    clock = F.lit(latest).cast("timestamp_ntz") - F.lit(lateness).cast("interval")
+    return F.coalesce(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= clock, F.lit(False))
+
+
+def _latest_pickup(hours: DataFrame) -> str | None:
+    # The hour of the latest pickup is never closed, so the hours at hand always include it.
+    return hours.agg(F.max("latest_pickup").cast("string")).first()[0]
+
+
+def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches. A batch written again after a stop counts once."""
+    batches = [SnapshotTable(spark, folder, b).committed_snapshots() for b in list_children(spark, folder)]
+    paths = [snapshots[-1] for snapshots in batches if snapshots]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-    Trips arriving after their hour closed are dropped. Pickups outside their file's
-    month (give or take the 40-day delivery lag) are clock faults; they are left out so
-    one far-future time cannot close every open hour at once.
+
+def uncounted_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The trips that run_hourly_window_counts left out of every hour, with the reason: late or clock fault."""
+    return _read_batches(spark, f"{out_dir}/uncounted", UNCOUNTED)
+
+
+def run_hourly_window_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str,
+                             lateness: str = "2 hours") -> DataFrame:
+    """Trips per pickup zone and clock hour, each hour closed once the clock passes its end.
+
+    After each file the clock stands at the latest pickup so far, minus ``lateness``. Trips
+    whose hour had closed before their file began are late. Pickups after their file's month are
+    clock faults; they don't move the clock, so one far-future time cannot close every open hour
+    at once. Both go to ``uncounted`` in out_dir with the reason; all other trips count, null zones
+    as a group of their own.
+
+    Each file adds the hours that it closes to ``closed``. Hours still open after the last file are
+    returned with them, and a later run goes on counting them. Every batch starts from the counts of
+    the one before, so a batch repeated after a stop gives the same rows again.
     """
-    trips = trip_file_stream(spark, landing_dir, files_per_batch)
-    counts = (
-        trips.where(F.col("PULocationID").isNotNull() & quality.plausible_pickup())
-        .withColumn("pickup", F.col(demand.PICKUP).cast("timestamp"))
-        .withWatermark("pickup", lateness)
-        .groupBy(F.window("pickup", "1 hour"), F.col("PULocationID").alias("location_id"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select("location_id", F.col("window.start").cast("timestamp_ntz").alias("hour_start"), "trips")
-    )
-    q = (counts.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    def counts_of(batch_id: int) -> SnapshotTable:
+        return SnapshotTable(spark, f"{out_dir}/counts", f"batch={batch_id:09d}")
+
+    def count_file(batch: DataFrame, batch_id: int) -> None:
+        before = counts_of(batch_id - 1).read() if batch_id else spark.createDataFrame([], HOUR_COUNTS)
+        closed_before = _hour_closed(_latest_pickup(before), lateness)
+        reason = F.when(~quality.by_end_of_file_month(), CLOCK_FAULT).when(closed_before, LATE)
+        trips = batch.withColumn("hour_start", hour_start(demand.PICKUP)).withColumn("reason", reason)
+        new = trips.where(F.col("reason").isNull()).select(
+            F.col("PULocationID").alias("location_id"), "hour_start", F.lit(1).cast("long").alias("trips"),
+            F.col(demand.PICKUP).alias("latest_pickup"))
+        counts = counts_of(batch_id).replace(
+            before.where(~closed_before).unionByName(new).groupBy("location_id", "hour_start")
+            .agg(F.sum("trips").alias("trips"), F.max("latest_pickup").alias("latest_pickup")))
+        SnapshotTable(spark, f"{out_dir}/closed", f"batch={batch_id:09d}").replace(
+            counts.where(_hour_closed(_latest_pickup(counts), lateness)).drop("latest_pickup"))
+        SnapshotTable(spark, f"{out_dir}/uncounted", f"batch={batch_id:09d}").replace(
+            trips.where(F.col("reason").isNotNull()).drop("hour_start"))
+
+    q = (trip_file_stream(spark, landing_dir).writeStream.foreachBatch(count_file)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out_dir)
+    closed = _read_batches(spark, f"{out_dir}/closed", ZONE_HOURS)
+    batches = list_children(spark, f"{out_dir}/counts")
+    if not batches:
+        return closed
+    last = SnapshotTable(spark, f"{out_dir}/counts", batches[-1]).read()
+    return closed.unionByName(last.where(~_hour_closed(_latest_pickup(last), lateness)).drop("latest_pickup"))

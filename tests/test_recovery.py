@@ -7,12 +7,14 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sitescore import schemas
 from sitescore.operators import demand, graph
 from sitescore.operators.components import connected_components
 from sitescore.operators.numbering import dense_number
 from sitescore.plans.runs import MonthlyScoreMerge
 from sitescore.sources import tables
 from sitescore.sources.store import SnapshotTable
+from sitescore.streaming import trips_stream
 from sitescore.streaming.trips_stream import upsert
 
 
@@ -81,3 +83,34 @@ def test_pagerank_says_so_when_it_does_not_converge(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0), (1, 3, 1.0)], "src int, dst int, w double")
     with pytest.raises(RuntimeError, match="still change"):
         graph.weighted_pagerank(edges, max_iter=1, rounds_per_job=1)
+
+
+def test_hourly_counts_and_uncounted_trips_add_up(spark, scratch, monkeypatch):
+    # Made-up trips: null zones, an old pickup, late ones and clock faults.
+    files = {
+        "trips_2018-01": [(1, "2017-03-05 10:10"), (None, "2018-01-31 20:00"), (None, "2018-01-31 20:59"), (1, "2018-01-31 23:10"), (1, "2084-01-01 00:00")],
+        "trips_2018-02": [(1, "2018-01-31 20:59"), (1, "2018-01-31 21:00"), (None, "2018-02-01 00:00"), (2, "2018-02-28 23:59"), (2, "2018-03-01 00:00")],
+        "trips_2018-03": [(2, "2018-02-28 21:30"), (2, "2018-02-28 20:59"), (1, "2018-03-31 12:00")],
+    }
+    names = [f.name for f in schemas.TRIP_RECORDS]
+
+    def land(name):
+        rows = [tuple({"PULocationID": z, "tpep_pickup_datetime": datetime.datetime.fromisoformat(t), "source_file": name}.get(c) for c in names) for z, t in files[name]]
+        spark.createDataFrame(rows, schemas.TRIP_RECORDS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+
+    run = lambda: trips_stream.run_hourly_window_counts(spark, f"{scratch}/landing", f"{scratch}/checkpoint", f"{scratch}/out")
+    land("trips_2018-01")
+    run()
+    land("trips_2018-02")
+    with monkeypatch.context() as m:  # stopped after the file's counts were written
+        whole = SnapshotTable.replace
+        m.setattr(SnapshotTable, "replace", lambda t, df: whole(t, df) if "/counts/" in t.path else 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run()
+    land("trips_2018-03")
+    got = [(r.location_id, str(r.hour_start)[:13], r.trips) for r in run().collect()]
+    assert sorted(got, key=repr) == sorted([
+        (1, "2017-03-05 10", 1), (None, "2018-01-31 20", 2), (1, "2018-01-31 23", 1), (1, "2018-01-31 21", 1),
+        (None, "2018-02-01 00", 1), (2, "2018-02-28 23", 1), (2, "2018-02-28 21", 1), (1, "2018-03-31 12", 1)], key=repr)
+    left = [(str(r.tpep_pickup_datetime)[:16], r.reason) for r in trips_stream.uncounted_trips(spark, f"{scratch}/out").collect()]
+    assert sorted(left) == [("2018-01-31 20:59", "late"), ("2018-02-28 20:59", "late"), ("2018-03-01 00:00", "clock fault"), ("2084-01-01 00:00", "clock fault")]
