@@ -29,7 +29,8 @@ FIT_DOCS = 5000
 BUCKETS = 1 << 16
 #: Shortest and longest n-gram, in bytes of UTF-8. Letters outside ASCII take two or more.
 LENGTHS = (2, 4)
-ROUNDS = 30
+#: Proportions are estimated until the log-likelihood is this close to its maximum.
+GAP = 0.1
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -72,14 +73,21 @@ class LanguageModel:
         chosen, share, best = [int(alone.argmax())], np.ones(1), float(alone.max())
         while len(chosen) < len(self.languages):
             now = p[:, chosen] @ share
-            # what each other language would gain with a tenth of the text
-            gain = counts @ np.log(np.float32(0.9) + p * (np.float32(0.1) / now.astype(np.float32))[:, None])
-            gain[chosen] = -np.inf
-            add = int(gain.argmax())
-            if gain[add] <= 0:
+            # how steeply the likelihood rises as another language's share leaves zero; it is concave, so no share gains more than slope * share
+            slope = (counts / now).astype(np.float32) @ p - counts.sum()
+            slope[chosen] = 0
+            trials = []
+            for add in np.flatnonzero(slope > penalty):
+                least = penalty / slope[add]  # a smaller share cannot outweigh the penalty
+                if len(chosen) == 1:
+                    rise = p[:, add] / now - 1
+                    if counts @ (rise / (1 + least * rise)) <= 0:
+                        continue  # the best share is smaller
+                trial = [*chosen, int(add)]
+                trials.append((*self._estimate(p[:, trial], counts, np.append(share * (1 - least), least)), trial))
+            if not trials:
                 break
-            trial = [*chosen, add]
-            trial_share, likelihood = self._estimate(p[:, trial], counts, np.append(share * 0.9, 0.1))
+            trial_share, likelihood, trial = max(trials, key=lambda t: t[1])
             if likelihood - best <= penalty:
                 break
             chosen, share, best = trial, trial_share, likelihood
@@ -88,11 +96,13 @@ class LanguageModel:
 
     @staticmethod
     def _estimate(p: np.ndarray, counts: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, float]:
-        for _ in range(ROUNDS):
-            each = p @ share
-            new = share * ((counts / each) @ p) / counts.sum()
+        total = counts.sum()
+        while True:
+            growth = ((counts / (p @ share)) @ p) / total
+            new = share * growth
             moved, share = np.abs(new - share).max(), new
-            if moved < 1e-4:
+            # the likelihood is at most total * (growth - 1) below its maximum
+            if moved < 1e-4 and total * (growth.max() - 1) < GAP:
                 break
         return share, float(counts @ np.log(p @ share))
 

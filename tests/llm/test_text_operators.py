@@ -191,6 +191,11 @@ def test_languages_and_mixtures(spark):
     got = {r.doc_id: r for r in language.identify(test, model).collect()}
     assert [got[i].lang_pred for i in (0, 1, 3, 4, 5)] == ["one", "two", "und", "und", "und"]
     assert set(got[2].languages) == {"one", "two"} and got[2].score == pytest.approx(0.5, abs=0.1)
+    # a small part of a long text counts too, and none is found where there is none
+    long = " ".join(make("abcde") for _ in range(40))
+    assert model.predict(long) == ("one", 1.0, ["one"])
+    main, score, found = model.predict(f"{long} {make('vwxyé')}")
+    assert (main, found) == ("one", ["one", "two"]) and score == pytest.approx(40 / 41, abs=0.01)
 
 
 def test_packing_loses_no_token(docs, texts):
