@@ -25,10 +25,26 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return lines.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text, with an own_id that no other row has.
+
+    It is the doc_id where only one row has that. Others, and rows without one, get a hash above 2^62.
+    """
+    repeated = stored(docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.withColumn("own_id", F.col("doc_id"))
+    marked = docs.join(broadcast_if_small(repeated.withColumn("own_id", F.lit(0)).dropna()), "doc_id", "left")
+    single = F.col("doc_id").isNotNull() & F.col("own_id").isNull()
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    others = marked.filter(~single).withColumn("own_id", hashed).dropDuplicates(["doc_id", "text"])
+    return stored(marked.filter(single).withColumn("own_id", F.col("doc_id")).unionByName(others), "own-ids")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    copies = stored(near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id"), "copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    rows = with_own_ids(docs)
+    copies = near_duplicates.near_duplicates(rows, doc_id="own_id").filter("NOT kept").select(F.col("doc_id").alias("own_id"))
+    return rows.join(broadcast_if_small(stored(copies, "copies")), "own_id", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

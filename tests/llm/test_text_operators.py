@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sitescore.llm import language, lines, mixing, near_duplicates, packing, quality, repeats, tokens, topk, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -167,6 +168,13 @@ def test_near_duplicates(docs, texts, monkeypatch):
     assert got == {i: (top[i], sizes[i], top[i] == i) for i in range(len(texts))}
 
 
+def test_one_row_stays_of_copies_with_odd_ids(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (2, two), (2, three), (3, three), (None, two), (None, "d e f"), (None, "d e f"), (4, one), (5, "g")]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.text for r in left.collect()) == sorted([one, two, three, "d e f", "g"])
+
+
 def test_top_k_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK", 8)
     monkeypatch.setattr(topk, "RANGE", 40)
