@@ -61,7 +61,7 @@ def next_day_demand(trip_scores: DataFrame, as_of: str | None = None, window_day
 
 
 def _zone_months(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per zone and month: trips, demand score, mean fare and arrests at the nearest zone."""
+    """Per zone and month with trips or arrests: trips, demand score, mean fare and arrests at the nearest zone."""
     from sitescore.functions.times import month_start, parse_arrest_date
     from sitescore.operators import spatial
 
@@ -76,7 +76,7 @@ def _zone_months(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> Data
     arrest_months = per_key.join(nearest, "ARREST_KEY").groupBy(
         "location_id", month_start(parse_arrest_date("ARREST_DATE")).alias("month")
     ).agg(F.sum("copies").alias("arrests"))
-    return trip_months.join(arrest_months, ["location_id", "month"], "left").fillna(0, ["arrests"])
+    return trip_months.join(arrest_months, ["location_id", "month"], "full").fillna(0, ["trips", "demand", "arrests"])
 
 
 def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame, as_of) -> DataFrame:
@@ -84,14 +84,15 @@ def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame, as_of) -
     predicted demand discounted by arrests per trip.
 
     The month of the date ``as_of`` is the one ranked; a pickup rounded into the month after it doesn't
-    start that month. Trips with implausible pickup times should be left out by the caller.
+    start that month. Every zone is ranked; one without trips in that month counts with the month's mean fare. Trips with implausible pickup times should be left out by the caller.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     path = scratch_dir(trips.sparkSession, "zone-months")
     _zone_months(trips, arrests, zones).write.parquet(path)  # small, and read several times
-    zm = trips.sparkSession.read.parquet(path).where(F.col("month") <= F.lit(as_of))
+    months = trips.sparkSession.read.parquet(path).where(F.col("month") <= F.lit(as_of))
+    zm = months.where(F.col("trips") > 0)
     nxt = zm.select("location_id", F.add_months("month", -1).alias("month"), F.col("demand").alias("label"))
     train = zm.join(nxt, ["location_id", "month"])
     features = ["trips", "demand", "fare", "arrests"]
@@ -100,7 +101,10 @@ def suitability(trips: DataFrame, arrests: DataFrame, zones: DataFrame, as_of) -
         assembler.transform(train.select(*features, F.col("label").cast("double").alias("label")))
     )
     last = zm.agg(F.max("month")).first()[0]
-    current = zm.where(F.col("month") == F.lit(last))
+    fare = zm.where(F.col("month") == F.lit(last)).agg(F.sum(F.col("fare") * F.col("trips")) / F.sum("trips")).first()[0]
+    current = zones.select("location_id").join(
+        months.where(F.col("month") == F.lit(last)).drop("month"), "location_id", "full"
+    ).fillna(0, ["trips", "demand", "arrests"]).fillna(fare, ["fare"]).withColumn("month", F.lit(last))
     scored = model.transform(assembler.transform(current)).select(
         "location_id", "month", "trips", "arrests", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_demand")
     )

@@ -143,3 +143,10 @@ def test_spatial_search_resolves_far_points(spark):
     cands = spark.createDataFrame([(10, 40.7501, -73.9901), (11, 40.0, -74.0)], "cid int, lat double, lon double")
     got = {r.pid: r.cid for r in spatial.nearest_points(pts, cands).collect()}
     assert got == {1: 10, 2: 11}
+
+
+def test_suitability_ranks_every_zone(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    got = jobs.site_suitability_model(spark, d).collect()
+    assert sorted(r.location_id for r in got) == sorted(r.location_id for r in tables.zone_points(spark, d).collect())
+    assert sorted(r["rank"] for r in got) == list(range(1, len(got) + 1)) and all(r.suitability >= 0 for r in got)
