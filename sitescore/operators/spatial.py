@@ -38,6 +38,12 @@ def _block_clearance_m(lat, lon, size: float):
     return F.lit(EARTH_RADIUS_M) * F.least(dlat, lon_bound) * F.lit(1 - 1e-9)
 
 
+def _grid_column(lon: str, size: float):
+    """The grid column of a longitude. 180 itself belongs to the last column, so the last level's block reaches every candidate."""
+    columns = math.ceil(180 / size)
+    return F.greatest(F.lit(-columns), F.least(F.lit(columns - 1), F.floor(F.col(lon) / size)))
+
+
 def nearest_points(points: DataFrame, candidates: DataFrame, levels=SEARCH_LEVELS) -> DataFrame:
     """For each point (pid, lat, lon), the candidate (cid, lat, lon) at the smallest haversine distance.
 
@@ -51,11 +57,11 @@ def nearest_points(points: DataFrame, candidates: DataFrame, levels=SEARCH_LEVEL
     for i, size in enumerate(levels):
         last = i == len(levels) - 1
         grid = cands.select("cid", "clat", "clon", F.floor(F.col("clat") / size).alias("gy"),
-                            F.floor(F.col("clon") / size).alias("gx"))
+                            _grid_column("clon", size).alias("gx"))
         probes = pending.select(
             "pid", "lat", "lon", F.explode(offsets).alias("o")
         ).select("pid", "lat", "lon", (F.floor(F.col("lat") / size) + F.col("o.dy")).alias("gy"),
-                 (F.floor(F.col("lon") / size) + F.col("o.dx")).alias("gx"))
+                 (_grid_column("lon", size) + F.col("o.dx")).alias("gx"))
         pairs = probes.join(grid, ["gy", "gx"]).select(
             "pid", "cid", haversine_m("lat", "lon", "clat", "clon").alias("d")
         )

@@ -145,6 +145,13 @@ def test_spatial_search_resolves_far_points(spark):
     assert got == {1: 10, 2: 11}
 
 
+def test_spatial_search_answers_the_last_longitude(spark):
+    # Made-up points on the 180th meridian, and a candidate on it.
+    pts = spark.createDataFrame([(1, 40.7, 180.0), (2, 40.7, -180.0), (3, -80.0, -100.0)], "pid long, lat double, lon double")
+    near = lambda lon: {r.pid: r.cid for r in spatial.nearest_points(pts, spark.createDataFrame([(10, 40.75, lon)], "cid int, lat double, lon double")).collect()}
+    assert near(-73.99) == near(180.0) == {1: 10, 2: 10, 3: 10}
+
+
 def test_suitability_ranks_every_zone(spark):
     d = os.path.join(data_root(), "sf0.001")
     got = jobs.site_suitability_model(spark, d).collect()
