@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescore.llm import language, lines, mixing, near_duplicates, packing, quality, repeats, tokens, topk, urls
+from sitescore.llm import language, lines, mixing, near_duplicates, packing, pieces, quality, repeats, tokens, topk, urls
 from sitescore.sources.tables import table_path
 
 
@@ -36,6 +36,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), _sha256(ids).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the 32k SentencePiece model, begin and end ids included, and decoded again."""
+    done = pieces.round_trip(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    n_tokens = (F.octet_length("token_ids") / 4).cast("long")
+    return done.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 vectors with the highest inner product with every 50th vector."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", topk.whole_steps(F.col("embedding")).alias("embedding"))
