@@ -101,6 +101,48 @@ def point_text_latitude(text: ColumnLike) -> Column:
     return F.regexp_extract(as_col(text), POINT_TEXT_PATTERN, 3).try_cast("double")
 
 
+# Extended well-known binary, big-endian: a point that names its coordinate system.
+POINT_HEADER = bytes.fromhex("0020000001")
+_MANTISSA = 2**52
+
+
+def _double_bytes(x: Column) -> Column:
+    """The 8 bytes of a double, by exact divisions by powers of two; null gives those of NaN."""
+    size = F.abs(x)
+    guess = F.floor(F.log2(size))
+    part = size / F.pow(F.lit(2.0), guess)
+    power = guess + F.when(part >= 2, 1).when(part < 1, -1).otherwise(0)
+    bits = (power + 1023) * F.lit(_MANTISSA) + ((size / F.pow(F.lit(2.0), power) - 1) * float(_MANTISSA)).cast("bigint")
+    signed = F.when(x < 0, bits.bitwiseOR(F.lit(-(2**63)))).otherwise(bits)
+    known = F.when(x.isNull() | F.isnan(x), F.lit(0x7FF8 << 48)).when(size < 2.0**-1022, F.lit(0).cast("bigint")).otherwise(signed)
+    return F.unhex(F.lpad(F.hex(known), 16, "0"))
+
+
+def _bits_double(b: Column, at: int) -> Column:
+    """The double in 8 bytes of a binary, in the byte order that its first byte names; NaN gives null."""
+    turned = F.concat(*[F.substring(b, at + 7 - i, 1) for i in range(8)])
+    digits = F.hex(F.when(F.substring(b, 1, 1) == F.lit(b"\x01"), turned).otherwise(F.substring(b, at, 8)))
+    bits = F.conv(digits, 16, -10).cast("bigint")
+    power = F.shiftrightunsigned(bits, 52).bitwiseAND(F.lit(2047))
+    size = (bits.bitwiseAND(F.lit(_MANTISSA - 1)) / float(_MANTISSA) + 1) * F.pow(F.lit(2.0), power - 1023)
+    return F.when(power == 0, 0.0).when(power < 2047, F.when(bits < 0, -size).otherwise(size))
+
+
+def point_binary(lon: ColumnLike, lat: ColumnLike, srid: int = SRID_WGS84) -> Column:
+    """A point as extended well-known binary, longitude first, as spatial databases store it.
+
+    A single missing coordinate is written as NaN. Without both, the point is null.
+    """
+    lo, la = as_col(lon), as_col(lat)
+    point = F.concat(F.lit(POINT_HEADER + srid.to_bytes(4, "big")), _double_bytes(lo), _double_bytes(la))
+    return F.when(lo.isNotNull() | la.isNotNull(), point)
+
+
+def binary_point(point: ColumnLike) -> tuple[Column, Column]:
+    """Longitude and latitude of a point in extended well-known binary that names its coordinate system, in either byte order."""
+    return _bits_double(as_col(point), 10), _bits_double(as_col(point), 18)
+
+
 def haversine_m(lat1: ColumnLike, lon1: ColumnLike, lat2: ColumnLike, lon2: ColumnLike,
                 radius_m: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres between two points given in degrees."""

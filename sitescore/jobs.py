@@ -2,7 +2,7 @@
 
 Every function here takes a SparkSession and the folder holding the input tables
 (``trip_records``, ``trip_text``, ``arrest_records``, ``zone_points``,
-``crime_points`` as Parquet) and returns a DataFrame. Jobs that own a stored table
+``crime_points``, ``accident_records`` as Parquet) and returns a DataFrame. Jobs that own a stored table
 write it (replacing an earlier run) and return the stored rows; the others are lazy
 plans that the caller runs or writes.
 """
@@ -17,10 +17,10 @@ from sitescore.functions.geo import float_cut, grid_cell, point_text_latitude, p
 from sitescore.functions.numbers import text_to_double, text_to_int, text_to_timestamp
 from sitescore.functions.scoring import DEFAULT_RULES, ZERO_INCLUSIVE_RULES, score_lists
 from sitescore.functions.times import format_arrest_date, parse_arrest_date
-from sitescore.operators import demand, graph, locations, models, quality, reports, safety, sketches, spatial
+from sitescore.operators import demand, graph, locations, models, quality, reports, safety, sketches, spatial, stock
 from sitescore.plans.joins import broadcast_if_small
-from sitescore.sources import tables
-from sitescore.sources.store import SnapshotTable
+from sitescore.sources import csv, tables
+from sitescore.sources.store import SnapshotTable, content_mark, scratch_dir
 
 
 # ---------------------------------------------------------------- trips → demand
@@ -79,9 +79,11 @@ def text_trip_demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- locations
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the location dimension and store it as the location table (one batched write)."""
-    dim = locations.location_dimension(tables.zone_points(spark, data_dir), tables.crime_points(spark, data_dir))
-    return SnapshotTable.in_shared_dir(spark, schemas.LOCATIONS_TABLE).replace(dim)
+    """The stored location table. It is built in one batched write if there is none for these point lists yet."""
+    zones, points = tables.zone_points(spark, data_dir), tables.crime_points(spark, data_dir)
+    table = SnapshotTable.in_shared_dir(spark, f"{schemas.LOCATIONS_TABLE}/inputs={content_mark(zones, points)}")
+    stored = table.read() if table.exists() else table.replace(locations.to_stored(locations.location_dimension(zones, points)))
+    return locations.from_stored(stored)
 
 
 def location_dimension_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +131,9 @@ def location_dimension_with_missing(spark: SparkSession, data_dir: str) -> DataF
 
 # ---------------------------------------------------------------- arrests → safety
 
-def stored_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored location table, rebuilt from the inputs first."""
-    return location_dimension(spark, data_dir)
-
-
 def arrest_score(spark: SparkSession, data_dir: str, store: SnapshotTable | None = None) -> DataFrame:
     """Score arrests against the stored location table and replace the arrest score table."""
-    locs = stored_locations(spark, data_dir)
+    locs = location_dimension(spark, data_dir)
     loc_cells = broadcast_if_small(locations.location_cells(locs))
     scores = safety.score_prepared(safety.prepared_arrests(tables.arrest_records(spark, data_dir)), loc_cells)
     store = store or SnapshotTable.in_shared_dir(spark, schemas.ARREST_SCORES_TABLE)
@@ -168,7 +165,17 @@ def distinct_arrest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.distinct_arrest_cells(tables.arrest_records(spark, data_dir))
 
 
-def missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_locations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Exports the arrest cells without a location as one CSV file in the new folder path, and returns the exported rows.
+
+    An existing path is an error. By default the folder is a fresh one under the shared folder.
+    """
+    path = path or scratch_dir(spark, "missing-locations")
+    csv.export_single_file(missing_locations_plan(spark, data_dir), path)
+    return csv.read_export(spark, path, "lat_cell int, lon_cell int")
+
+
+def missing_locations_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.missing_locations(tables.arrest_records(spark, data_dir), location_dimension_plan(spark, data_dir))
 
 
@@ -223,6 +230,15 @@ def coordinate_cells_float(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- accidents
+
+def accident_score(spark: SparkSession, data_dir: str, store: SnapshotTable | None = None) -> DataFrame:
+    """Every accident at each stored location in its grid cell; replaces the accident score table."""
+    loc_cells = broadcast_if_small(locations.location_cells(location_dimension(spark, data_dir)))
+    store = store or SnapshotTable.in_shared_dir(spark, schemas.ACCIDENT_SCORES_TABLE)
+    return store.replace(safety.accident_score(tables.accident_records(spark, data_dir), loc_cells))
+
+
 # ---------------------------------------------------------------- trip feed quality
 
 def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +250,14 @@ def trip_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_records_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.split_complete(tables.trip_records(spark, data_dir))
+    """Writes complete trips to the trip table and incomplete ones to quarantine, and returns the rows of both.
+
+    Input with missing, undeclared or differently typed columns is an error, and nothing is written.
+    """
+    marked = quality.split_complete(tables.trip_records(spark, data_dir, exact=True))
+    kept, held = (SnapshotTable.in_shared_dir(spark, name).replace(marked.where(F.col("status") == status))
+                  for name, status in (("trips", quality.OK), ("trips_quarantine", quality.INCOMPLETE)))
+    return kept.unionByName(held)
 
 
 # ---------------------------------------------------------------- approximate summaries
@@ -344,9 +367,7 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six trip fields from the raw text feed read as integers, fractions dropped."""
-    from sitescore.sources.csv import typed_fields
-
-    return typed_fields(tables.trip_text(spark, data_dir))
+    return csv.typed_fields(tables.trip_text(spark, data_dir))
 
 
 # ---------------------------------------------------------------- siting
@@ -372,6 +393,19 @@ def site_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def candidate_site_scores(spark: SparkSession, data_dir: str, radius: float = 500.0) -> DataFrame:
+    """Demand and safety of every stored location, candidate points included: the demand of its nearest zone,
+    and the arrests and accidents at most radius metres away."""
+    return reports.candidate_sites(
+        location_dimension(spark, data_dir), locations.zone_locations(tables.zone_points(spark, data_dir)),
+        _trip_scores(spark, data_dir), tables.arrest_records(spark, data_dir), tables.accident_records(spark, data_dir), radius)
+
+
+def daily_scooter_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scooters each zone needs at midnight to serve the day's short trips."""
+    return stock.daily_stock(stock.short_trip_moves(tables.trip_records(spark, data_dir)))
+
+
 def site_suitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned suitability score per zone: next-month demand predicted from this
     month's demand, fares and arrests, discounted by the zone's arrest rate."""

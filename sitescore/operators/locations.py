@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitescore.functions.geo import SRID_WGS84, cell_degrees, grid_cell, point_text, truncate_degrees
+from sitescore.functions.geo import SRID_WGS84, binary_point, cell_degrees, grid_cell, point_binary, point_text, truncate_degrees
 from sitescore.operators.numbering import dense_number
 
 CRIME_POINT_LABEL = "location name"
@@ -54,6 +54,17 @@ def location_dimension(zones: DataFrame, points: DataFrame, base: int = CRIME_ID
     return with_srid(zone_locations(zones).unionByName(crime_locations(points, base))).select(*LOCATION_COLUMNS)
 
 
+def to_stored(locations: DataFrame) -> DataFrame:
+    """Locations as the location table keeps them: location_id, detail and geometry."""
+    return locations.select("location_id", "detail", point_binary("longitude", "latitude").alias("geometry"))
+
+
+def from_stored(rows: DataFrame) -> DataFrame:
+    """The location table's rows with their points as longitude, latitude and srid."""
+    lon, lat = binary_point("geometry")
+    return with_srid(rows.select("location_id", "detail", lon.alias("longitude"), lat.alias("latitude")))
+
+
 def first_n_locations(zones: DataFrame, points: DataFrame, n: int = 3, base: int = CRIME_ID_BASE) -> DataFrame:
     """A trial dimension from the n zones with the smallest ids and the first n located crime points."""
     few_zones = zones.orderBy("location_id").limit(n)

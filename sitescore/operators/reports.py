@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitescore.functions.times import month_start
+from sitescore.operators.nearby import counts_within
+from sitescore.operators.spatial import with_nearest
 
 
 def zone_boroughs(zones: DataFrame) -> DataFrame:
@@ -54,6 +56,18 @@ def zone_demand_safety_profile(zones: DataFrame, trip_scores: DataFrame, arrest_
     )
 
 
+def candidate_sites(locations: DataFrame, zones: DataFrame, trip_scores: DataFrame, arrests: DataFrame, accidents: DataFrame, radius_m: float) -> DataFrame:
+    """Per location: nearest_zone, that zone's demand, and the arrests and accidents within radius_m. A location without both coordinates has null in all four."""
+    placed = zones.where("longitude IS NOT NULL AND latitude IS NOT NULL").select(F.col("location_id").alias("cid"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    sites = with_nearest(locations.select("location_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")), placed)
+    event = lambda df, arrest: df.select(F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"), F.lit(arrest).alias("arrests"), F.lit(1 - arrest).alias("accidents"))
+    near = counts_within(sites, event(arrests, 1).unionByName(event(accidents, 0)), radius_m, ["arrests", "accidents"])
+    demand = trip_scores.groupBy(F.col("location_id").alias("nearest_zone")).agg(F.sum("score").alias("demand"))
+    rows = sites.withColumn("nearest_zone", F.col("nearest.cid")).join(demand, "nearest_zone", "left").join(near, ["lat", "lon"], "left")
+    return rows.select("location_id", "nearest_zone", F.when(F.col("nearest_zone").isNotNull(), F.coalesce("demand", F.lit(0))).cast("bigint").alias("demand"),
+                       F.col("arrests").cast("bigint").alias("arrests"), F.col("accidents").cast("bigint").alias("accidents"))
+
+
 def site_ranking(zones: DataFrame, trip_scores: DataFrame, arrests_per_zone: DataFrame) -> DataFrame:
     """Zones ranked by site_score = demand percentile x (1 - arrest percentile).
 

@@ -128,6 +128,13 @@ def arrest_score(arrests: DataFrame, locations: DataFrame) -> DataFrame:
     return score_prepared(prepared_arrests(arrests), location_cells(locations))
 
 
+def accident_score(accidents: DataFrame, loc_cells: DataFrame, text_limit: int = 200) -> DataFrame:
+    """One row per accident row and location (location_id, lat_cell, lon_cell) in its cell, with time, type and the text's first characters."""
+    return _located(with_cells(accidents)).join(loc_cells, CELLS).select(
+        F.col("location_id").cast("int").alias("location_id"), F.col("ACCIDENT_TIME").alias("event_time"), F.col("ACCIDENT_TYPE").alias("accident_type"),
+        F.substring("ACCIDENT_DESC", 1, text_limit).alias("accident_description"))
+
+
 def _twice_cut_cell(c: str) -> Column:
     return grid_cell(float_cut(float_cut(c)))
 

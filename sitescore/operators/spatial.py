@@ -1,6 +1,10 @@
 """Proximity: nearest zone point by great-circle distance, and hotspot clustering.
 
-Nearest point search uses a hierarchy of square grids. At each level a point is
+With few candidates, such as the taxi zones, every grid square that holds points gets the list of
+candidates that can be nearest to a point in it, mostly one to three. Points look up their square's
+list inside the scan, so they are neither copied nor shuffled.
+
+With many candidates the search uses a hierarchy of square grids. At each level a point is
 paired only with the candidates in its own and the 8 surrounding grid squares. The
 best candidate is certain when it lies closer than any point outside that 3 x 3
 block can be; points without such a certain answer move on to the next, coarser
@@ -18,9 +22,13 @@ from pyspark.sql import functions as F
 
 from sitescore.functions.geo import EARTH_RADIUS_M, haversine_m
 from sitescore.operators.graph import ensure_checkpoint_dir
+from sitescore.plans.joins import broadcast_if_small
+from sitescore.sources.store import stored
 
 # Grid sizes in degrees, finest first; the last covers the globe in one 3 x 3 block.
 SEARCH_LEVELS = (0.02, 1.0, 180.0)
+#: Candidates that fit in one row.
+FEW_CANDIDATES = 2000
 NEIGHBOUR_OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
 
@@ -44,11 +52,35 @@ def _grid_column(lon: str, size: float):
     return F.greatest(F.lit(-columns), F.least(F.lit(columns - 1), F.floor(F.col(lon) / size)))
 
 
+def with_nearest(points: DataFrame, candidates: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """points with nearest: struct<d, cid>, the distance in metres and the id of the nearest candidate (cid, lat, lon).
+
+    Exact ties go to the smaller cid. Null where a coordinate is null or there are no candidates. All candidates
+    go into one row, so there should be FEW_CANDIDATES at most.
+    """
+    size = SEARCH_LEVELS[0]
+    square = {"_gy": F.floor(F.col(lat) / size), "_gx": F.floor(F.col(lon) / size)}
+    few = candidates.agg(F.collect_list(F.struct("cid", "lat", "lon")).alias("all"))
+    distance = lambda y, x: lambda c: F.struct(haversine_m(y, x, c["lat"], c["lon"]).alias("d"), c["cid"].alias("cid"), c["lat"].alias("lat"), c["lon"].alias("lon"))
+    squares = stored(points.select(*[c.alias(n) for n, c in square.items()]).dropna().distinct(), "squares")
+    middle = (F.col("_gy") + 0.5) * size, (F.col("_gx") + 0.5) * size
+    measured = squares.join(F.broadcast(few)).withColumn("all", F.sort_array(F.transform("all", distance(*middle))))
+    # no point of a square is further from its centre than half its height and width together
+    spare = 2 * math.radians(size) * EARTH_RADIUS_M * (1 + 1e-9)
+    lists = measured.select("_gy", "_gx", F.filter("all", lambda c: c["d"] <= F.col("all")[0]["d"] + spare).alias("_near"))
+    met = points.withColumns(square).join(broadcast_if_small(stored(lists, "near-squares")), ["_gy", "_gx"], "left")
+    best = F.array_min(F.transform("_near", lambda c: F.struct(haversine_m(lat, lon, c["lat"], c["lon"]).alias("d"), c["cid"].alias("cid"))))
+    return met.withColumn("nearest", best).drop("_gy", "_gx", "_near")
+
+
 def nearest_points(points: DataFrame, candidates: DataFrame, levels=SEARCH_LEVELS) -> DataFrame:
     """For each point (pid, lat, lon), the candidate (cid, lat, lon) at the smallest haversine distance.
 
     Exact ties go to the smaller cid. Returns pid, cid, distance_m.
     """
+    if candidates.count() <= FEW_CANDIDATES:
+        near = with_nearest(points.select("pid", "lat", "lon"), candidates).where("nearest IS NOT NULL")
+        return near.select("pid", F.col("nearest.cid").alias("cid"), F.col("nearest.d").alias("distance_m"))
     ensure_checkpoint_dir(points)
     cands = candidates.select("cid", F.col("lat").alias("clat"), F.col("lon").alias("clon"))
     pending = points.select("pid", "lat", "lon")

@@ -42,6 +42,10 @@ ARREST_RECORDS = _schema(
     ("X_COORD_CD", L), ("Y_COORD_CD", L), ("Latitude", D), ("Longitude", D),
 )
 
+ACCIDENT_RECORDS = _schema(
+    ("ACCIDENT_KEY", L), ("ACCIDENT_TIME", NTZ), ("ACCIDENT_TYPE", I), ("ACCIDENT_DESC", S), ("Latitude", D), ("Longitude", D),
+)
+
 ZONE_POINTS = _schema(
     ("location_id", I), ("zone", S), ("borough", S), ("service_zone", S), ("longitude", D), ("latitude", D),
 )
@@ -49,7 +53,8 @@ ZONE_POINTS = _schema(
 CRIME_POINTS = _schema(("longitude", D), ("latitude", D), ("location_id", I), ("borough", S))
 
 # Stored tables.
-LOCATIONS = _schema(("location_id", I), ("detail", S), ("longitude", D), ("latitude", D), ("srid", I))
+# A location's point is kept as binary geometry with its coordinate system, longitude first.
+LOCATIONS = _schema(("location_id", I), ("detail", S), ("geometry", T.BinaryType()))
 TRIP_SCORES = _schema(
     ("location_id", I), ("event_time", NTZ), ("distance_avg", I), ("psg_count_avg", I),
     ("amount_avg", I), ("count", I), ("score", I),
@@ -65,14 +70,19 @@ ACCIDENT_SCORES = _schema(
 LOCATIONS_TABLE = "locations_meta_data"
 TRIP_SCORES_TABLE = "taxi_travel_score"
 ARREST_SCORES_TABLE = "crime_arrest_score"
+ACCIDENT_SCORES_TABLE = "accident_score"
 TABLE_SCHEMAS = {
     LOCATIONS_TABLE: LOCATIONS,
     TRIP_SCORES_TABLE: TRIP_SCORES,
     ARREST_SCORES_TABLE: ARREST_SCORES,
+    ACCIDENT_SCORES_TABLE: ACCIDENT_SCORES,
 }
+# The tables that a scoring run fills, in its order.
+SCORING_TABLES = [LOCATIONS_TABLE, ARREST_SCORES_TABLE, TRIP_SCORES_TABLE]
 TABLE_KEYS = {
     LOCATIONS_TABLE: ["location_id"],
     TRIP_SCORES_TABLE: ["location_id", "event_time"],
     ARREST_SCORES_TABLE: ["location_id", "event_time", "crime_ky_cd"],
+    ACCIDENT_SCORES_TABLE: [],
 }
-TEXT_LIMITS = {ARREST_SCORES_TABLE: {"crime_description": 200}}
+TEXT_LIMITS = {ARREST_SCORES_TABLE: {"crime_description": 200}, ACCIDENT_SCORES_TABLE: {"accident_description": 200}}

@@ -13,10 +13,12 @@ executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "snapshot="
 COMMIT_MARKER = "_SUCCESS"
@@ -42,6 +44,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/sitescore-work/{purpose}/{new_run_id()}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """df written once to the shared folder and read back, so that no later step computes it again."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def content_mark(*inputs: DataFrame) -> str:
+    """A short text that changes when rows of the inputs do; their order doesn't matter."""
+    marks = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in inputs]
+    return hashlib.sha256(repr([tuple(m) for m in marks]).encode()).hexdigest()[:16]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

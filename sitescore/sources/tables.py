@@ -22,8 +22,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_columns(actual: T.StructType, declared: T.StructType, what: str) -> None:
-    """Raise SchemaMismatch unless every declared column exists with the declared type."""
+def check_columns(actual: T.StructType, declared: T.StructType, what: str, exact: bool = False) -> None:
+    """Raise SchemaMismatch unless every declared column exists with the declared type and, if exact, no other one does."""
     have = {f.name: f.dataType for f in actual.fields}
     problems = []
     for f in declared.fields:
@@ -31,19 +31,21 @@ def check_columns(actual: T.StructType, declared: T.StructType, what: str) -> No
             problems.append(f"missing {f.name}")
         elif have[f.name] != f.dataType:
             problems.append(f"{f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}")
+    if exact:
+        problems += [f"undeclared {n}" for n in have if n not in declared.fieldNames()]
     if problems:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, declared: T.StructType, exact: bool = False) -> DataFrame:
     """Read a Parquet dataset, verify it against a declared schema and return its declared columns."""
     df = spark.read.parquet(path)
-    check_columns(df.schema, declared, path)
+    check_columns(df.schema, declared, path, exact)
     return df.select(*[f.name for f in declared.fields])
 
 
-def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(data_dir, "trip_records"), schemas.TRIP_RECORDS)
+def trip_records(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    return read_declared(spark, table_path(data_dir, "trip_records"), schemas.TRIP_RECORDS, exact)
 
 
 def trip_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,10 @@ def arrest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "arrest_records"), schemas.ARREST_RECORDS)
 
 
+def accident_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_declared(spark, table_path(data_dir, "accident_records"), schemas.ACCIDENT_RECORDS)
+
+
 def zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "zone_points"), schemas.ZONE_POINTS)
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["trip_records", "trip_text", "arrest_records", "zone_points", "crime_points"]
+TABLES = ["trip_records", "trip_text", "arrest_records", "zone_points", "crime_points", "accident_records"]
 
 
 def reference_sql(module_file: str, name: str) -> str:
