@@ -33,7 +33,6 @@ LENGTHS = (2, 4)
 GAP = 0.1
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -108,7 +107,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, list[str]]:
         """The main language, its share of the text and all languages found; UNKNOWN without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, []
         found, share = self.mixture(text)
         return self.languages[found[0]], float(min(share[0], 1.0)), [self.languages[i] for i in found]
@@ -123,7 +122,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for language, x in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                if _LETTER.search(x):
+                if any(map(str.isalpha, x)):
                     buckets, counts = ngram_buckets(x)
                     totals.setdefault(language, np.zeros(BUCKETS))[buckets] += counts
         for language, total in totals.items():

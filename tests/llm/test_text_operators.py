@@ -195,7 +195,7 @@ def test_languages_and_mixtures(spark):
     make = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(60))
     rows = [(i, make("abcde" if i % 2 else "vwxyé"), "one" if i % 2 else "two") for i in range(60)]
     model = language.fit(spark.createDataFrame([*rows, (98, None, "one"), (99, "x", None)], "doc_id long, text string, lang string"))
-    test = spark.createDataFrame([(0, make("abcde")), (1, make("vwxyé")), (2, f"{make('abcde')} {make('vwxyé')}"), (3, None), (4, "12 !"), (5, "")], "doc_id long, text string")
+    test = spark.createDataFrame([(0, make("abcde")), (1, make("vwxyé")), (2, f"{make('abcde')} {make('vwxyé')}"), (3, None), (4, "12 ½ ² ③ _!"), (5, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in language.identify(test, model).collect()}
     assert [got[i].lang_pred for i in (0, 1, 3, 4, 5)] == ["one", "two", "und", "und", "und"]
     assert set(got[2].languages) == {"one", "two"} and got[2].score == pytest.approx(0.5, abs=0.1)
