@@ -17,7 +17,7 @@ from sitescore.functions.geo import float_cut, grid_cell, point_text_latitude, p
 from sitescore.functions.numbers import text_to_double, text_to_int, text_to_timestamp
 from sitescore.functions.scoring import DEFAULT_RULES, ZERO_INCLUSIVE_RULES, score_lists
 from sitescore.functions.times import format_arrest_date, parse_arrest_date
-from sitescore.operators import demand, graph, locations, models, quality, reports, safety, sketches, spatial, stock
+from sitescore.operators import asof, demand, graph, locations, models, quality, reports, safety, sketches, spatial, stock
 from sitescore.plans.joins import broadcast_if_small
 from sitescore.sources import csv, tables
 from sitescore.sources.store import SnapshotTable, content_mark, scratch_dir
@@ -239,6 +239,17 @@ def accident_score(spark: SparkSession, data_dir: str, store: SnapshotTable | No
     return store.replace(safety.accident_score(tables.accident_records(spark, data_dir), loc_cells))
 
 
+def accident_demand_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accident once, with its nearest zone and that zone's latest demand score by then (demand_time, score)."""
+    accidents = quality.one_per_key(tables.accident_records(spark, data_dir), "ACCIDENT_KEY")
+    zones = tables.zone_points(spark, data_dir).dropna(subset=["latitude", "longitude"]).select(
+        F.col("location_id").alias("cid"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    placed = spatial.with_nearest(accidents, zones, "Latitude", "Longitude").select(
+        "ACCIDENT_KEY", F.col("nearest.cid").alias("location_id"), F.col("ACCIDENT_TIME").alias("at"))
+    scores = _trip_scores(spark, data_dir).select("location_id", F.col("event_time").alias("at"), F.col("event_time").alias("demand_time"), "score")
+    return asof.latest_before(placed, scores, "location_id", "at", ["demand_time", "score"]).select("ACCIDENT_KEY", "location_id", "demand_time", "score")
+
+
 # ---------------------------------------------------------------- trip feed quality
 
 def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitescore import jobs
 from sitescore.functions.geo import binary_point, point_binary
-from sitescore.operators import nearby, spatial, stock
+from sitescore.operators import asof, nearby, spatial, stock
 from sitescore.sources import csv
 from sitescore.sources.tables import SchemaMismatch
 
@@ -65,6 +65,20 @@ def test_points_as_binary_geometry(spark, points):
     assert [tuple(r) for r in little.select(*binary_point("g")).collect()] == points
 
 
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_latest_before_with_keys_that_span_ranges(spark, partitions):
+    draw, zero = random.Random(8), datetime.datetime(2018, 1, 1)
+    at = lambda: None if draw.random() < 0.02 else zero + datetime.timedelta(hours=draw.randrange(900))
+    history = [(draw.choice([1, 1, 1, 1, 2, None]), at(), i if i % 9 else None) for i in range(400)]
+    rows = [(i, draw.choice([1, 1, 1, 2, 3, None]), at()) for i in range(700)]
+    left = spark.createDataFrame(rows, "id int, k int, t timestamp_ntz")
+    got = asof.latest_before(left, spark.createDataFrame(history, "k int, t timestamp_ntz, v int"), "k", "t", ["v"], partitions).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        before = [(t, -1 if v is None else v) for k, t, v in history if k is not None and k == r.k and t is not None and r.t is not None and t <= r.t]
+        assert r.v == (None if not before or max(before)[1] < 0 else max(before)[1])
+
+
 def test_stock_of_a_day_by_replaying_it(spark):
     draw, zero = random.Random(6), datetime.datetime(2017, 5, 1)
     at = lambda: zero + datetime.timedelta(minutes=draw.randrange(0, 2880, 20))
