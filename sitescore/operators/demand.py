@@ -12,6 +12,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitescore.functions.common import all_present
 from sitescore.functions.numbers import to_micros, truncated_mean
@@ -20,6 +21,9 @@ from sitescore.functions.times import hour_start, nearest_hour
 from sitescore.schemas import SCORED_TRIP_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
+#: What score_sums returns for zones and hours.
+SUMS = T.StructType([T.StructField("location_id", T.IntegerType()), T.StructField("event_time", T.TimestampNTZType()),
+                     *[T.StructField(n, T.LongType()) for n in ("_n", "_d", "_p", "_a", "_s1", "_s2", "_s3")]])
 SCORE_COLUMNS = ["location_id", "event_time", "distance_avg", "psg_count_avg", "amount_avg", "count", "score"]
 
 
@@ -54,9 +58,9 @@ def scored_trips(trips: DataFrame, bucket: Callable[[str], Column] = nearest_hou
     )
 
 
-def score_groups(keyed: DataFrame, keys: list[str], rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
-    """Count, exact truncated means and demand score of keyed trips (distance, passengers, amount)."""
-    agg = keyed.groupBy(*keys).agg(
+def score_sums(keyed: DataFrame, keys: list[str], rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
+    """The exact sums behind the scores of keyed trips (distance, passengers, amount). Sums of parts add up to those of the whole."""
+    return keyed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(to_micros("distance")).alias("_d"),
         F.sum(to_micros("passengers")).alias("_p"),
@@ -65,7 +69,11 @@ def score_groups(keyed: DataFrame, keys: list[str], rules: ScoreRules = DEFAULT_
         F.count_if(shared_trip("passengers", rules)).alias("_s2"),
         F.count_if(paid_trip("amount", rules)).alias("_s3"),
     )
-    return agg.select(
+
+
+def finish_scores(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Count, exact truncated means and demand score from sums."""
+    return sums.select(
         *keys,
         truncated_mean("_d", "_n").alias("distance_avg"),
         truncated_mean("_p", "_n").alias("psg_count_avg"),
@@ -75,6 +83,11 @@ def score_groups(keyed: DataFrame, keys: list[str], rules: ScoreRules = DEFAULT_
     )
 
 
+def score_groups(keyed: DataFrame, keys: list[str], rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
+    """Count, exact truncated means and demand score of keyed trips (distance, passengers, amount)."""
+    return finish_scores(score_sums(keyed, keys, rules), keys)
+
+
 def trip_demand_score(trips: DataFrame, bucket: Callable[[str], Column] = nearest_hour,
                       rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
     """Per pickup zone and hour: trip count, truncated means of distance, passengers and

@@ -10,16 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitescore import schemas
-from sitescore.functions.numbers import to_micros, truncated_mean
-from sitescore.functions.scoring import DEFAULT_RULES, paid_trip, shared_trip, short_trip
 from sitescore.functions.times import hour_start
 from sitescore.operators import demand, quality
-from sitescore.sources.store import SnapshotTable, list_children
+from sitescore.sources.daily import DayTable
+from sitescore.sources.store import SnapshotTable, list_children, stored
 
 KEYS = ["location_id", "event_time"]
 LATE, CLOCK_FAULT = "late", "clock fault"
@@ -36,31 +35,6 @@ def trip_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     )
 
 
-def running_score_state(trips: DataFrame) -> DataFrame:
-    """Streaming aggregation of the score's fixed-size state per zone-hour."""
-    rules = DEFAULT_RULES
-    return demand.scored_trips(trips).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(to_micros("distance")).alias("_d"),
-        F.sum(to_micros("passengers")).alias("_p"),
-        F.sum(to_micros("amount")).alias("_a"),
-        F.count_if(short_trip("distance", rules)).alias("_s1"),
-        F.count_if(shared_trip("passengers", rules)).alias("_s2"),
-        F.count_if(paid_trip("amount", rules)).alias("_s3"),
-    )
-
-
-def finish_scores(state: DataFrame) -> DataFrame:
-    return state.select(
-        *KEYS,
-        truncated_mean("_d", "_n").alias("distance_avg"),
-        truncated_mean("_p", "_n").alias("psg_count_avg"),
-        truncated_mean("_a", "_n").alias("amount_avg"),
-        F.col("_n").cast("int").alias("count"),
-        (F.col("_s1") + F.col("_s2") + F.col("_s3")).cast("int").alias("score"),
-    )
-
-
 def upsert(table: SnapshotTable, changed: DataFrame, keys: list[str]) -> None:
     """Replace the rows of the changed keys in a snapshot table (idempotent for a replayed batch). Null keys equal each other."""
     if table.exists():
@@ -72,18 +46,18 @@ def upsert(table: SnapshotTable, changed: DataFrame, keys: list[str]) -> None:
     table.replace(merged)
 
 
-def run_trip_scores(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table: SnapshotTable,
+def run_trip_scores(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table: DayTable,
                     files_per_batch: int = 1) -> DataFrame:
     """Keep zone-hour demand scores current as trip files land; no trip is dropped for lateness.
 
     Update mode emits the full current state of every zone-hour a batch touched, and
-    each batch upserts those rows into the score table. The query runs until the
+    each batch upserts those rows into the score table, rewriting only their days. The query runs until the
     landed files are consumed and returns the score table.
     """
-    state = running_score_state(trip_file_stream(spark, landing_dir, files_per_batch))
+    state = demand.score_sums(demand.scored_trips(trip_file_stream(spark, landing_dir, files_per_batch)), KEYS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, finish_scores(batch), KEYS)
+        table.upsert(stored(demand.finish_scores(batch, KEYS), "changed-scores"), KEYS)
 
     q = (state.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -111,6 +85,47 @@ def run_trip_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     return spark.read.parquet(trips_dir).unionByName(spark.read.parquet(quarantine_dir))
 
 
+BURSTS = T.StructType([T.StructField("location_id", T.IntegerType()), T.StructField("burst_start", T.TimestampNTZType()),
+                       T.StructField("burst_end", T.TimestampNTZType()), T.StructField("trips", T.LongType())])
+
+
+def joined_bursts(bursts: DataFrame, gap: str, keys: list[str]) -> DataFrame:
+    """Bursts of equal keys joined where one starts less than gap after the end of another."""
+    in_time = Window.partitionBy(*keys).orderBy("burst_start", "burst_end")
+    reach = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("burst_start") < reach + F.lit(gap).cast("interval"), 0).otherwise(1)
+    return bursts.withColumn("_opens", opens).withColumn("_burst", F.sum("_opens").over(in_time)).groupBy(*keys, "_burst").agg(
+        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("trips").alias("trips")).drop("_burst")
+
+
+def trip_bursts(trips: DataFrame, gap: str) -> DataFrame:
+    """Spells of pickups in a zone that follow each other in less than gap. Those of a day are found first, so a busy zone is spread over tasks."""
+    at = F.col(demand.PICKUP)
+    lone = trips.where(F.col("PULocationID").isNotNull() & at.isNotNull()).groupBy(F.col("PULocationID").alias("location_id"), at.alias("burst_start")).agg(F.count("*").alias("trips"))
+    lone = lone.withColumns({"burst_end": F.col("burst_start"), "_day": F.to_date("burst_start")})
+    return joined_bursts(joined_bursts(lone, gap, ["location_id", "_day"]).drop("_day"), gap, ["location_id"])
+
+
+def run_trip_bursts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each zone's bursts of trips over a stream: location_id, burst_start, burst_end and trips.
+
+    A late trip can lengthen a stored burst or join two. Every file's bursts are joined with those stored
+    after the file before it, so a file repeated after a stop gives the same rows again and no trip counts twice.
+    """
+    def bursts_of(batch_id: int) -> SnapshotTable:
+        return SnapshotTable(spark, out_dir, f"batch={batch_id:09d}")
+
+    def add_file(batch: DataFrame, batch_id: int) -> None:
+        before = bursts_of(batch_id - 1).read() if batch_id else spark.createDataFrame([], BURSTS)
+        bursts_of(batch_id).replace(joined_bursts(before.unionByName(trip_bursts(batch, gap)), gap, ["location_id"]))
+
+    q = (trip_file_stream(spark, landing_dir).writeStream.foreachBatch(add_file)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    q.awaitTermination()
+    batches = list_children(spark, out_dir)
+    return SnapshotTable(spark, out_dir, batches[-1]).read() if batches else spark.createDataFrame([], BURSTS)
+
+
 def _hour_closed(latest: str | None, lateness: str) -> Column:
     """Whether an hour ends at or before the clock, which stands ``lateness`` before the latest pickup."""
     clock = F.lit(latest).cast("timestamp_ntz") - F.lit(lateness).cast("interval")

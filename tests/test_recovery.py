@@ -6,13 +6,16 @@ import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitescore import schemas
 from sitescore.operators import demand, graph
 from sitescore.operators.components import connected_components
 from sitescore.operators.numbering import dense_number
+from sitescore.plans.changes import ScoreChanges
 from sitescore.plans.runs import MonthlyScoreMerge
 from sitescore.sources import tables
+from sitescore.sources.daily import DayTable
 from sitescore.sources.store import SnapshotTable
 from sitescore.streaming import trips_stream
 from sitescore.streaming.trips_stream import upsert
@@ -114,3 +117,56 @@ def test_hourly_counts_and_uncounted_trips_add_up(spark, scratch, monkeypatch):
         (None, "2018-02-01 00", 1), (2, "2018-02-28 23", 1), (2, "2018-02-28 21", 1), (1, "2018-03-31 12", 1)], key=repr)
     left = [(str(r.tpep_pickup_datetime)[:16], r.reason) for r in trips_stream.uncounted_trips(spark, f"{scratch}/out").collect()]
     assert sorted(left) == [("2018-01-31 20:59", "late"), ("2018-02-28 20:59", "late"), ("2018-03-01 00:00", "clock fault"), ("2084-01-01 00:00", "clock fault")]
+
+
+def _file_of(spark, names_and_rows):
+    """Made-up trips as (zone, pickup) in the trip table's columns."""
+    columns = schemas.TRIP_RECORDS.fieldNames()
+    rest = {"VendorID": 1, "passenger_count": 2, "trip_distance": 1.5, "total_amount": 8.0}
+    rows = [tuple({**rest, "PULocationID": z, "tpep_pickup_datetime": datetime.datetime.fromisoformat(t), "source_file": f}.get(c) for c in columns) for f, z, t in names_and_rows]
+    return spark.createDataFrame(rows, schemas.TRIP_RECORDS)
+
+
+def test_score_changes_write_touched_days_only_and_survive_a_stop(spark, scratch, monkeypatch):
+    feed = ScoreChanges(spark, scratch)
+    first = _file_of(spark, [("a", 1, "2018-01-01 10:00"), ("a", 1, "2018-01-02 10:00"), ("a", 2, "2018-01-02 23:40")])
+    second = _file_of(spark, [("b", 1, "2018-01-02 10:10"), ("b", 3, "2018-01-02 12:00")])
+    feed.apply(first, "a")
+    files = lambda: {f for f in feed.scores().inputFiles()}
+    before = files()
+    with monkeypatch.context() as m:
+        m.setattr(SnapshotTable, "replace", lambda *a: 1 / 0)  # stopped before the change is committed
+        with pytest.raises(ZeroDivisionError):
+            feed.apply(second, "b")
+    assert files() == before and feed.changes().count() == 3
+    for _ in range(2):
+        feed = ScoreChanges(spark, scratch)
+        feed.apply(second, "b")
+    assert {f for f in before if "2018-01-02" not in f} <= files() and len(files() & before) == len(before) - 1
+    assert _rows(feed.scores()) == _rows(demand.trip_demand_score(first.unionByName(second)))
+    assert sorted((r.source_file, r.location_id, r.change, r["count"]) for r in feed.changes().collect()) == [
+        ("a", 1, "insert", 1), ("a", 1, "insert", 1), ("a", 2, "insert", 1), ("b", 1, "update", 2), ("b", 3, "insert", 1)]
+    assert len(feed.sums.unused_folders()) == 1
+
+
+def test_day_table_replaces_rows_with_null_keys(spark, scratch):
+    table = DayTable(spark, scratch, "t", T._parse_datatype_string("id int, event_time timestamp_ntz, n int"))
+    day = datetime.datetime(2018, 1, 2)
+    for n in (1, 2):
+        table.upsert(spark.createDataFrame([(1, None, n), (None, day, n)], table.schema), ["id", "event_time"])
+    assert _rows(table.read()) == _rows(spark.createDataFrame([(1, None, 2), (None, day, 2)], table.schema))
+
+
+def test_late_trip_joins_two_bursts_after_a_stop(spark, scratch, monkeypatch):
+    land = lambda rows: _file_of(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    run = lambda: trips_stream.run_trip_bursts(spark, f"{scratch}/landing", f"{scratch}/checkpoint", f"{scratch}/out")
+    land([("a", 1, "2018-01-01 23:50"), ("a", 1, "2018-01-01 23:50"), ("a", 1, "2018-01-02 00:40"), ("a", 1, "2018-01-02 01:10"), ("a", None, "2018-01-02 00:00"), ("a", 2, "2018-01-02 00:10")])
+    assert run().count() == 4
+    land([("b", 1, "2018-01-02 00:15"), ("b", 2, "2001-05-05 00:00")])
+    with monkeypatch.context() as m:
+        m.setattr(SnapshotTable, "replace", lambda *a: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run()
+    got = [(r.location_id, str(r.burst_start)[:16], str(r.burst_end)[:16], r.trips) for r in run().collect()]
+    assert sorted(got) == [(1, "2018-01-01 23:50", "2018-01-02 00:40", 4), (1, "2018-01-02 01:10", "2018-01-02 01:10", 1),
+                           (2, "2001-05-05 00:00", "2001-05-05 00:00", 1), (2, "2018-01-02 00:10", "2018-01-02 00:10", 1)]
