@@ -18,7 +18,9 @@ from sitescore.functions.numbers import text_to_double, text_to_int, text_to_tim
 from sitescore.functions.scoring import DEFAULT_RULES, ZERO_INCLUSIVE_RULES, score_lists
 from sitescore.functions.times import format_arrest_date, parse_arrest_date
 from sitescore.operators import asof, demand, graph, locations, models, quality, reports, safety, sketches, spatial, stock
+from sitescore.plans.backfill import backfill_missing
 from sitescore.plans.joins import broadcast_if_small
+from sitescore.plans.runs import SnapshotWarehouse
 from sitescore.sources import csv, tables
 from sitescore.sources.store import SnapshotTable, content_mark, scratch_dir
 
@@ -230,6 +232,20 @@ def coordinate_cells_float(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_location_backfill(spark: SparkSession, data_dir: str, warehouse: SnapshotWarehouse | None = None) -> DataFrame:
+    """Stores a location for every arrest cell without one, scores its arrests, and returns the score rows that this adds.
+
+    The warehouse holds the location and arrest score tables to extend. By default it is a new one filled from data_dir.
+    """
+    arrests = tables.arrest_records(spark, data_dir)
+    if warehouse is None:
+        warehouse = SnapshotWarehouse(spark, scratch_dir(spark, "backfill"))
+        dim = location_dimension(spark, data_dir)
+        warehouse.write(schemas.LOCATIONS_TABLE, locations.to_stored(dim))
+        warehouse.write(schemas.ARREST_SCORES_TABLE, safety.arrest_score(arrests, dim))
+    return backfill_missing(warehouse, arrests)
+
+
 # ---------------------------------------------------------------- accidents
 
 def accident_score(spark: SparkSession, data_dir: str, store: SnapshotTable | None = None) -> DataFrame:
@@ -419,9 +435,13 @@ def daily_scooter_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_suitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned suitability score per zone: next-month demand predicted from this
-    month's demand, fares and arrests, discounted by the zone's arrest rate."""
+    month's demand, fares and arrests, discounted by the zone's arrest rate.
+
+    All trips count, however old, but those picked up after their file's month: these are clock faults. Their
+    number is returned for each zone."""
     trips = tables.trip_records(spark, data_dir)
-    return models.suitability(
-        trips.where(quality.plausible_pickup()), tables.arrest_records(spark, data_dir),
-        tables.zone_points(spark, data_dir), _latest_day(trips),
-    )
+    in_time = quality.by_end_of_file_month()
+    ranked = models.suitability(
+        trips.where(in_time), tables.arrest_records(spark, data_dir), tables.zone_points(spark, data_dir), _latest_day(trips))
+    faults = trips.where(~in_time).groupBy(F.col("PULocationID").alias("location_id")).agg(F.count("*").alias("clock_faults"))
+    return ranked.join(faults, "location_id", "left").fillna(0, ["clock_faults"])

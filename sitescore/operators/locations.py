@@ -7,7 +7,7 @@ ignoring any id or label they carry. Both go into one table with no deduplicatio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitescore.functions.geo import SRID_WGS84, binary_point, cell_degrees, grid_cell, point_binary, point_text, truncate_degrees
@@ -82,12 +82,14 @@ def location_cells(locations: DataFrame) -> DataFrame:
     ).where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
 
 
+def cell_corner() -> dict[str, Column]:
+    """Longitude and latitude of a cell's corner."""
+    return {"longitude": cell_degrees("lon_cell"), "latitude": cell_degrees("lat_cell")}
+
+
 def cells_as_points(cells: DataFrame) -> DataFrame:
     """New candidate points at the corner of each fully known cell."""
-    return cells.where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull()).select(
-        cell_degrees("lon_cell").alias("longitude"),
-        cell_degrees("lat_cell").alias("latitude"),
-    )
+    return cells.where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull()).select(*[c.alias(n) for n, c in cell_corner().items()])
 
 
 def location_rows_for_storage(locations: DataFrame) -> DataFrame:

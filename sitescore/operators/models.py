@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitescore.functions.numbers import MICROS
 from sitescore.operators import demand
 from sitescore.sources.store import scratch_dir
 
@@ -65,11 +66,10 @@ def _zone_months(trips: DataFrame, arrests: DataFrame, zones: DataFrame) -> Data
     from sitescore.functions.times import month_start, parse_arrest_date
     from sitescore.operators import spatial
 
-    scores = demand.trip_demand_score(trips)
-    trip_months = scores.groupBy("location_id", month_start("event_time").alias("month")).agg(
-        F.sum("count").alias("trips"), F.sum("score").alias("demand"),
-        (F.sum(F.col("amount_avg") * F.col("count")) / F.sum("count")).alias("fare"),
-    )
+    keyed = demand.scored_trips(trips).withColumn("month", month_start("event_time"))
+    trip_months = demand.score_sums(keyed, ["location_id", "month"]).select(
+        "location_id", "month", F.col("_n").alias("trips"), F.expr("_s1 + _s2 + _s3").alias("demand"),
+        (F.col("_a") / F.col("_n") / MICROS).alias("fare"))
     nearest = spatial.nearest_zone_arrests(arrests, zones)
     per_key = arrests.groupBy("ARREST_KEY").agg(F.count(F.lit(1)).alias("copies"),
                                                 F.first("ARREST_DATE").alias("ARREST_DATE"))

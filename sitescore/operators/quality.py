@@ -37,12 +37,6 @@ def file_month_start(source_file: str = "source_file"):
     return F.make_date(y, m, F.lit(1)).cast("timestamp_ntz")
 
 
-def plausible_pickup():
-    """Whether a pickup lies in its file's month, or up to 40 days before it as late rows do. Others are clock faults."""
-    start = file_month_start()
-    return (F.col(demand.PICKUP) >= F.date_sub(start, 40)) & (F.col(demand.PICKUP) < F.date_add(F.add_months(start, 1), 1))
-
-
 def by_end_of_file_month():
     """Whether a pickup lies before the end of its file's month, however old. Later ones, and none at all, are clock faults."""
     pickup, end = F.col(demand.PICKUP), F.add_months(file_month_start(), 1).cast("timestamp_ntz")
@@ -98,4 +92,3 @@ def match_audit(arrests: DataFrame, locations: DataFrame) -> DataFrame:
     return stacked.groupBy().pivot("metric", metrics).agg(F.first("v")).select(
         *[F.col(m).cast("bigint").alias(m) for m in metrics]
     )
-

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sitescore import jobs
 from sitescore.functions.geo import binary_point, point_binary
-from sitescore.operators import asof, nearby, spatial, stock
+from sitescore.operators import asof, locations, nearby, spatial, stock
+from sitescore.plans.runs import SnapshotWarehouse
 from sitescore.sources import csv
 from sitescore.sources.tables import SchemaMismatch
 
@@ -104,6 +105,24 @@ def test_dimension_is_built_once_and_again_for_new_points(spark, sf0001, scratch
     assert files() != first and jobs.location_dimension(spark, scratch).where("latitude = 40.5 AND longitude = -73.5").count() == 1
 
 
+def test_backfill_repeats_after_a_stop_and_then_adds_nothing(spark, sf0001, scratch, monkeypatch):
+    store = SnapshotWarehouse(spark, scratch)
+    dim = jobs.location_dimension(spark, sf0001)
+    old = jobs.arrest_score_plan(spark, sf0001)
+    store.write("locations_meta_data", locations.to_stored(dim))
+    store.write("crime_arrest_score", old)
+    whole = SnapshotWarehouse.write
+    with monkeypatch.context() as m:  # stopped after the scores were written
+        m.setattr(SnapshotWarehouse, "write", lambda s, name, rows: whole(s, name, rows) if name == "crime_arrest_score" else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.missing_location_backfill(spark, sf0001, store)
+    added = jobs.missing_location_backfill(spark, sf0001, store)
+    rows = lambda df: sorted(map(repr, df.select(old.columns).collect()))
+    assert not added.isEmpty() and jobs.missing_location_backfill(spark, sf0001, store).isEmpty()
+    assert rows(store.read("crime_arrest_score")) == rows(old.unionByName(added))
+    assert rows(store.read("crime_arrest_score").where("crime_ky_cd IS NULL")) == rows(old.unionByName(added).where("crime_ky_cd IS NULL"))
+
+
 def test_missing_locations_refuse_an_existing_export(spark, sf0001, scratch):
     rows = jobs.missing_locations(spark, sf0001, f"{scratch}/export")
     assert len(rows.inputFiles()) == 1 and spark.read.text(f"{scratch}/export").first()[0] == "lat_cell,lon_cell"
