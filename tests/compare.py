@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime
 import math
 import os
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 TABLES = ["trip_records", "trip_text", "arrest_records", "zone_points", "crime_points", "accident_records"]
 
@@ -17,47 +16,47 @@ def reference_sql(module_file: str, name: str) -> str:
     return (Path(module_file).parent / f"{name}.sql").read_text()
 
 
-def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
+@dataclass
+class Result:
+    columns: list[tuple[str, str]]
+    rows: list[tuple]
+
+
+def duckdb_rows(data_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     for t in TABLES:
         p = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).df()
+    con.execute(sql)
+    return Result([(d[0], _family(str(d[1]))) for d in con.description], con.fetchall())
+
+
+def _family(kind: str) -> str:
+    """Whole numbers of any width are alike, as are decimals and doubles."""
+    kind = kind.lower()
+    for family, names in {"list": ("array", "[", "list"), "whole": ("int", "long"), "real": ("double", "float", "decimal"), "text": ("string", "varchar"), "time": ("timestamp",), "number": ("number",)}.items():
+        if any(n in kind for n in names):
+            return family
+    return kind
 
 
 def _norm(v):
-    """Comparable form of a cell; null and NaN both read as missing (pandas folds them)."""
+    """Comparable form of a cell. NaN equals itself, and null only null."""
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return _norm(v.tolist())
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return "~missing"
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None).isoformat()
-    if isinstance(v, datetime.datetime):
-        return v.isoformat()
-    if isinstance(v, datetime.date):
-        return f"{v.isoformat()}T00:00:00"
     if isinstance(v, float):
-        return float(round(v, 9))
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, int) and not isinstance(v, bool):
-        return float(v)
+        return "NaN" if math.isnan(v) else round(v, 9) + 0.0
     return v
 
 
-def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in rec) for rec in pdf[columns].itertuples(index=False, name=None)), key=repr)
+def _rows(rows: list[tuple]) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
-    cols = spark_df.columns
-    got = spark_df.toPandas()
-    assert list(expected.columns) == cols, f"columns {cols} vs {list(expected.columns)}"
-    a, b = _rows(got, cols), _rows(expected, cols)
+def assert_same_rows(spark_df, expected: Result) -> None:
+    assert [(n, _family(t)) for n, t in spark_df.dtypes] == expected.columns
+    a, b = _rows([tuple(r) for r in spark_df.collect()]), _rows(expected.rows)
     assert len(a) == len(b), f"row count {len(a)} vs {len(b)}"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
