@@ -95,7 +95,7 @@ def test_arrest_scores_match_by_cell(spark):
     locs = spark.createDataFrame(
         [(7, "z", -73.9857, 40.7484, 4326), (9, "z", -73.9442, 40.6782, 4326),
          (501, "p", -73.95005, 40.70115, 4326), (502, "p", -73.98572, 40.74843, 4326)],
-        schemas.LOCATIONS)
+        "location_id int, detail string, longitude double, latitude double, srid int")
     rows = [
         ("01/15/2019", 105, "ROBBERY", 40.67825, -73.94421),
         ("01/15/2019", 105, "ROBBERY 2", 40.67829, -73.94429),
