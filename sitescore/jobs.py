@@ -17,7 +17,7 @@ from sitescore.functions.geo import float_cut, grid_cell, point_text_latitude, p
 from sitescore.functions.numbers import text_to_double, text_to_int, text_to_timestamp
 from sitescore.functions.scoring import DEFAULT_RULES, ZERO_INCLUSIVE_RULES, score_lists
 from sitescore.functions.times import format_arrest_date, parse_arrest_date
-from sitescore.operators import asof, demand, graph, locations, models, quality, reports, safety, sketches, spatial, stock
+from sitescore.operators import asof, demand, graph, locations, models, quality, reports, safety, service_area, sketches, spatial, stock
 from sitescore.plans.backfill import backfill_missing
 from sitescore.plans.joins import broadcast_if_small
 from sitescore.plans.runs import SnapshotWarehouse
@@ -433,6 +433,11 @@ def daily_scooter_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.daily_stock(stock.short_trip_moves(tables.trip_records(spark, data_dir)))
 
 
+def service_area_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which zones to offer scooters, for every number of zones."""
+    return service_area.service_area_plan(service_area.short_trip_flows(tables.trip_records(spark, data_dir)))
+
+
 def site_suitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned suitability score per zone: next-month demand predicted from this
     month's demand, fares and arrests, discounted by the zone's arrest rate.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitescore import jobs
 from sitescore.functions.geo import binary_point, point_binary
-from sitescore.operators import asof, locations, nearby, spatial, stock
+from sitescore.operators import asof, locations, nearby, service_area, spatial, stock
 from sitescore.plans.runs import SnapshotWarehouse
 from sitescore.sources import csv
 from sitescore.sources.tables import SchemaMismatch
@@ -146,3 +146,29 @@ def test_csv_texts_survive_and_a_wrong_header_stops_the_read(spark, scratch):
     df.withColumnRenamed("t", "other").write.option("header", True).csv(f"{scratch}/bad")
     with pytest.raises(Exception, match="(?i)header"):
         csv.read_declared(spark, f"{scratch}/bad", df.schema).select("n").collect()
+
+
+@pytest.mark.parametrize("zones, trips", [(12, 60), (40, 1500), (1, 3), (5, 0)])
+def test_each_zone_given_up_costs_the_fewest_trips(spark, zones, trips):
+    draw = random.Random(zones)
+    pick = lambda: int(draw.triangular(1, zones + 1, 1))
+    rows = [(pick(), pick(), draw.choice([0.5, 1.9])) for _ in range(trips)]
+    odd = [(900, 901, 2.0), (902, 1, 0.0), (903, 1, None), (904, 1, float("nan")), (None, 905, 1.0), (906, None, 1.0)]
+    table = spark.createDataFrame([*rows, *rows[:3], *odd], "PULocationID int, DOLocationID int, trip_distance double").repartition(3)
+    short = [(a, b) for a, b, _ in [*rows, *rows[:3]]]
+    area, expected = {z for t in short for z in t}, []
+    inside = lambda zones: sum(a in zones and b in zones for a, b in short)
+    while area:
+        gone = max(area, key=lambda z: (inside(area - {z}), z))
+        expected.append((gone, len(area), inside(area)))
+        area = area - {gone}
+    got = service_area.service_area_plan(service_area.short_trip_flows(table))
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert [t for _, t in got.dtypes] == ["int", "int", "bigint"]
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_areas_have_every_size(spark, folder, request):
+    plan = sorted(jobs.service_area_plan(spark, request.getfixturevalue(folder)).collect(), key=lambda r: r.area_size)
+    assert [r.area_size for r in plan] == list(range(1, len(plan) + 1)) and len({r.location_id for r in plan}) == len(plan) > 0
+    assert all(a.trips_inside <= b.trips_inside for a, b in zip(plan, plan[1:]))
