@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from sitescore.llm.stored import stored
 from sitescore.llm.words import slices, window_hashes, word_hashes
 from sitescore.operators.components import connected_components
-from sitescore.plans.joins import broadcast_if_small
+from sitescore.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 SHINGLE = 5
 #: Least similarity of linked documents, in percent: shared shingles of all shingles.
@@ -43,6 +43,8 @@ COORDINATES = 64
 MATCHES = 32
 #: Documents in a block of a posting list.
 BLOCK = 256
+#: Copies of one set that aren't gathered in one task.
+MANY_COPIES = 200
 
 _U = np.uint64
 _SETS = "id long, n_shingles int, d1 long, d2 long, signature array<int>"
@@ -231,6 +233,29 @@ def _linked_within(groups: DataFrame, texts: DataFrame, size: int, similarity: i
     )
 
 
+def _with_first(rows: DataFrame, equal: DataFrame) -> DataFrame:
+    """rows (id, n_shingles, d1, d2) with first, the smallest id that has the same set; null for an empty set.
+
+    A set that only one document has needs no partner. Sets with very many copies are few, so they are
+    broadcast and their documents stay where they are. Only the rest is shuffled.
+    """
+    many = F.broadcast(equal.filter(F.col("copies") >= _many_copies(equal)).select("d1", "d2", F.col("first").alias("of_many")))
+    several = equal.filter("copies > 1").select("d1", "d2", F.col("first").alias("of_several"))
+    rows = rows.join(many, ["d1", "d2"], "left")
+    done = F.col("of_many").isNotNull() | (F.col("n_shingles") == 0)
+    # documents that are done go to any task, and meet nothing there
+    apart = rows.withColumn("d1", F.when(done, F.xxhash64("id", F.lit("done"))).otherwise(F.col("d1"))).withColumn("open", ~done)
+    found = apart.join(several.withColumn("open", F.lit(True)), ["d1", "d2", "open"], "left")
+    own = F.when(F.col("n_shingles") > 0, F.col("id"))
+    return found.select("id", "n_shingles", F.coalesce("of_many", "of_several", own).alias("first"))
+
+
+def _many_copies(equal: DataFrame) -> int:
+    """So many copies that at most MAX_BROADCAST_ROWS sets can have them."""
+    rows = equal.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    return max(MANY_COPIES, -(-rows // MAX_BROADCAST_ROWS))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = SHINGLE, similarity: int = SIMILARITY,
                     coordinates: int = COORDINATES, matches: int = MATCHES) -> DataFrame:
     """Groups documents that are linked, directly or through others.
@@ -243,8 +268,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sets = stored(texts.mapInArrow(_read_sets(size, coordinates), _SETS), "signatures")
     usable = sets.filter("n_shingles > 0 AND id IS NOT NULL")
-    equal = usable.groupBy("d1", "d2").agg(F.min("id").alias("first"))
-    members = stored(sets.select("id", "n_shingles", "d1", "d2").join(equal, ["d1", "d2"], "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).alias("first")), "members")
+    equal = stored(usable.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "equal")
+    members = stored(_with_first(sets.select("id", "n_shingles", "d1", "d2"), equal), "members")
+    equal = equal.drop("copies")
     unique = stored(usable.join(equal.withColumnRenamed("first", "id"), ["d1", "d2", "id"]).select("id", "signature").dropDuplicates(["id", "signature"]), "unique")
 
     pairs = unique.select("id", F.posexplode("signature")).select("id", F.expr("shiftleft(cast(pos AS long), 32) | (col & 4294967295)").alias("pair"))

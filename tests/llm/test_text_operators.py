@@ -137,16 +137,39 @@ def test_repeated_passages(docs, texts):
             assert (r.text, r.n_words, r.n_removed) == (" ".join(w for i, w in enumerate(words) if i not in lost), len(words), len(lost))
 
 
-def test_quality_counts(docs, texts):
-    done = quality.judge(docs).collect()
-    assert len(done) == len(texts)
+def test_quality_counts_and_verdicts(docs, texts, spark):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
+    more = [" ".join(word() + draw.choice(marks) for _ in range(40)) for marks in (["#"], ["", "$"], ["!"], ["", "", "", "!"], ["1234567"], ["ABCDE"], ["\n"], ["x" * 20], [""])]
+    more += ["\n".join([" ".join(word() for _ in range(9))] + ["one two", " "] * 4 + [word() for _ in range(n)]) for n in (0, 1, 2, 30)]
+    every = [*texts, *more]
+    rows = docs.select("doc_id", "text", "size").unionAll(spark.createDataFrame([(len(texts) + i, t, "x") for i, t in enumerate(more)], "doc_id long, text string, size string"))
+    done, verdicts = quality.judge(rows).collect(), Counter()
+    assert len(done) == len(every)
     for r in done:
-        text, words = texts[r.doc_id] or "", _words(texts[r.doc_id])
+        text, words = every[r.doc_id] or "", _words(every[r.doc_id])
         seen = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
         covered = {i + k for i in range(len(words) - 4) if seen[tuple(words[i : i + 5])] > 1 for k in range(5)}
         full = [x for x in text.split("\n") if _words(x)]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(full) - len(set(full)), len(covered))
-        assert r.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words)) and not (r.base_failed and r.kept)
+        n, chars, symbols, again = len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(full) - len(set(full))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (n, chars, symbols, again, len(covered))
+        assert r.base_failed == (n < 10 or 100 * len(covered) > 20 * n)
+        failed = {
+            "symbols": symbols > 0.1 * n, "repeated_lines": again > 0.3 * (text.count("\n") + 1), "shouting": text.count("!") > 0.1 * n,
+            "capitals": sum(c.isupper() for c in text) > 0.3 * chars, "few_letters": sum(c.isalpha() for c in text) < 0.5 * chars, "long_words": chars > 20 * n}
+        assert r.kept == (not r.base_failed and not any(failed.values()))
+        assert r.kept or r.rejected_by == "base" or failed[r.rejected_by]
+        verdicts[r.rejected_by] += 1
+    assert len(verdicts) >= 6
+    good = quality.good(rows)
+    assert good.columns == rows.columns and sorted(r.doc_id for r in good.collect()) == sorted(r.doc_id for r in done if r.kept)
+
+
+def test_rules_stand_in_order_of_rejections_per_cost(spark):
+    sample = quality.text_counts(spark.createDataFrame([("a b! c!",), ("a a a a a a a",), ("b!",)], "doc string"), "doc")
+    rules = {"never": "n_words < 0", "dear": "n_repeat_words > 0", "dearer": "n_repeat_words > 0 OR n_dup_lines > 0", "marks": "regexp_count(doc, '!') > 0"}
+    for _ in range(3):
+        assert quality.cascade_order(sample, rules) == ["marks", "dear", "dearer", "never"]
 
 
 def _components(texts):
@@ -161,8 +184,10 @@ def _components(texts):
     return top, list(map(len, sets))
 
 
-def test_near_duplicates(docs, texts, monkeypatch):
+@pytest.mark.parametrize("many", [2, 3, 200])
+def test_near_duplicates(docs, texts, monkeypatch, many):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "MANY_COPIES", many)
     top, sizes = _components(texts)
     got = {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
     assert got == {i: (top[i], sizes[i], top[i] == i) for i in range(len(texts))}
