@@ -23,8 +23,7 @@ def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that a quality rule rejects, those without text among them. Repeated rows share their fate; all columns stay as they are."""
-    rows, names = _apart(docs)
-    return quality.judge(rows, text=names["text"]).filter("kept").select(rows.columns).toDF(*docs.columns)
+    return quality.good(docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
