@@ -5,8 +5,8 @@ zones and gives up one at a time, always the one that costs the fewest of the tr
 inside. Read backwards, it says which zone to add next.
 
 Trips are added up per pair of zones first, in parallel. What one task then orders are these
-sums: at most half the square of the number of zones, however many trips there are. It takes
-about 50 bytes of memory for each pair that has trips.
+sums, about half the square of the number of zones at most, however many trips there are. Its
+memory grows with the pairs that have trips.
 """
 
 from __future__ import annotations
