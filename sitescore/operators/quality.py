@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from sitescore.operators import demand, safety
 
 OK, INCOMPLETE = "ok", "incomplete"
+#: Rows that one task compares with each other; larger feeds take more tasks, not more memory.
+ROWS_PER_TASK = 500_000
 FILE_MONTH_PATTERN = r"([0-9]{4})-([0-9]{2})"
 
 
@@ -64,9 +66,15 @@ def _exact_key(df: DataFrame, c: str):
     return F.col(c)
 
 
+def equal_rows_together(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """df with equal rows in the same partition, and about rows_per_task rows in each."""
+    return df.repartition(max(1, -(-df.count() // rows_per_task)), *df.columns)
+
+
 def repeats_per_file(trips: DataFrame) -> DataFrame:
     """Per monthly file: rows, distinct rows over all columns, and the repeats between them."""
-    copies = trips.groupBy(*[_exact_key(trips, c) for c in trips.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    rows = equal_rows_together(trips.select(*[_exact_key(trips, c) for c in trips.columns]), ROWS_PER_TASK)
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.groupBy("source_file").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).withColumn("repeated", F.col("rows") - F.col("distinct_rows"))

@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 from decimal import Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitescore import jobs
+from sitescore.operators import quality
 from sitescore.sources import csv, tables
 
 
@@ -154,3 +156,11 @@ def test_forecast_is_the_mean_of_two_seasons(spark, odd):
         at = lambda day: scores.get((r.location_id, datetime.datetime.combine(day, r.forecast_time.time())), 0)
         same = [d for d in days if d.weekday() == target.weekday()]
         assert r.forecast_score == pytest.approx((sum(map(at, days)) / 28 + sum(map(at, same)) / 4) / 2)
+
+
+def test_larger_feeds_are_compared_by_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("concat('file-', id % 2) AS source_file", "CAST(id % 500 AS double) AS x")
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    parts = quality.equal_rows_together(rows, 100).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(parts) > 5 and max(r["count"] for r in parts) < 300
+    assert {tuple(r) for r in quality.repeats_per_file(rows).collect()} == {("file-0", 500, 250, 250), ("file-1", 500, 250, 250)}
