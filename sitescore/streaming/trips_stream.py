@@ -98,12 +98,18 @@ def joined_bursts(bursts: DataFrame, gap: str, keys: list[str]) -> DataFrame:
         F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("trips").alias("trips")).drop("_burst")
 
 
+def pickup_spells(trips: DataFrame, gap: str) -> DataFrame:
+    """Trips of a zone added up per stretch of time as long as gap. Pickups in one stretch are less than gap apart, so they share a burst."""
+    at = F.col(demand.PICKUP)
+    known = trips.where(F.col("PULocationID").isNotNull() & at.isNotNull())
+    return known.groupBy(F.col("PULocationID").alias("location_id"), F.window(at, gap).alias("_stretch")).agg(
+        F.min(at).alias("burst_start"), F.max(at).alias("burst_end"), F.count("*").alias("trips")).drop("_stretch")
+
+
 def trip_bursts(trips: DataFrame, gap: str) -> DataFrame:
     """Spells of pickups in a zone that follow each other in less than gap. Those of a day are found first, so a busy zone is spread over tasks."""
-    at = F.col(demand.PICKUP)
-    lone = trips.where(F.col("PULocationID").isNotNull() & at.isNotNull()).groupBy(F.col("PULocationID").alias("location_id"), at.alias("burst_start")).agg(F.count("*").alias("trips"))
-    lone = lone.withColumns({"burst_end": F.col("burst_start"), "_day": F.to_date("burst_start")})
-    return joined_bursts(joined_bursts(lone, gap, ["location_id", "_day"]).drop("_day"), gap, ["location_id"])
+    spells = pickup_spells(trips, gap).withColumn("_day", F.to_date("burst_start"))
+    return joined_bursts(joined_bursts(spells, gap, ["location_id", "_day"]).drop("_day"), gap, ["location_id"])
 
 
 def run_trip_bursts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, gap: str = "30 minutes") -> DataFrame:
@@ -111,6 +117,7 @@ def run_trip_bursts(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
 
     A late trip can lengthen a stored burst or join two. Every file's bursts are joined with those stored
     after the file before it, so a file repeated after a stop gives the same rows again and no trip counts twice.
+    The gap is a fixed length of time, so it can't be zero or given in months.
     """
     def bursts_of(batch_id: int) -> SnapshotTable:
         return SnapshotTable(spark, out_dir, f"batch={batch_id:09d}")

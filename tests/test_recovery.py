@@ -170,3 +170,13 @@ def test_late_trip_joins_two_bursts_after_a_stop(spark, scratch, monkeypatch):
     got = [(r.location_id, str(r.burst_start)[:16], str(r.burst_end)[:16], r.trips) for r in run().collect()]
     assert sorted(got) == [(1, "2018-01-01 23:50", "2018-01-02 00:40", 4), (1, "2018-01-02 01:10", "2018-01-02 01:10", 1),
                            (2, "2001-05-05 00:00", "2001-05-05 00:00", 1), (2, "2018-01-02 00:10", "2018-01-02 00:10", 1)]
+
+
+def test_busy_zone_is_compared_by_stretches_not_by_trips(spark):
+    seconds = [*range(0, 7200), 9000, 9000 + 1499, 9000 + 1499 + 1500, 86390, 86410]  # of 2018-01-01; the last is on the next day
+    trips = spark.createDataFrame([(1, s) for s in seconds], "PULocationID int, s int").selectExpr(
+        "PULocationID", "TIMESTAMP_NTZ'2018-01-01 00:00:00' + make_dt_interval(0, 0, 0, s) AS tpep_pickup_datetime")
+    assert trips_stream.pickup_spells(trips, "25 minutes").count() < 12
+    got = trips_stream.trip_bursts(trips, "25 minutes").orderBy("burst_start").collect()
+    assert [(str(r.burst_start)[8:], str(r.burst_end)[8:], r.trips) for r in got] == [
+        ("01 00:00:00", "01 01:59:59", 7200), ("01 02:30:00", "01 02:54:59", 2), ("01 03:19:59", "01 03:19:59", 1), ("01 23:59:50", "02 00:00:10", 2)]
